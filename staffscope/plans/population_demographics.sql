@@ -1,0 +1,7 @@
+-- uses: staff_years student_years
+-- Combined roster of open-enrollment students and all staff.
+-- final
+SELECT DISTINCT StudentID AS ID, Campus, District, SchoolYear, RaceEthnic, 'Student' AS TypeOf
+FROM student_years_rows WHERE ExitWithdrawDate IS NULL
+UNION
+SELECT DISTINCT TeacherID, Campus, District, SchoolYear, RaceEthnic, 'Staff' FROM staff_years_rows
