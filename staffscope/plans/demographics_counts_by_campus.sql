@@ -1,0 +1,10 @@
+-- uses: population_demographics
+-- Distinct people per campus, district, year, race label and population.
+pop AS (
+    SELECT DISTINCT StudentID AS ID, Campus, District, SchoolYear, RaceEthnic, 'Student' AS TypeOf
+    FROM student_years_rows WHERE ExitWithdrawDate IS NULL
+    UNION
+    SELECT DISTINCT TeacherID, Campus, District, SchoolYear, RaceEthnic, 'Staff' FROM staff_years_rows
+)
+-- final
+SELECT Campus, District, SchoolYear, RaceEthnic, TypeOf, count(DISTINCT ID) AS People FROM pop GROUP BY ALL
