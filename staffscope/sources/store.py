@@ -53,7 +53,7 @@ class TableStore:
         out = []
         for name in self._children(base):
             m = _VERSION.match(name)
-            if m and self._exists(f"{base}/{name}/_SUCCESS"):
+            if m and (self._exists(f"{base}/{name}/_SUCCESS") or self._exists(f"{base}/{name}/_COMMITTED")):
                 out.append((int(m.group(1)), f"{base}/{name}"))
         return sorted(out)
 
@@ -77,6 +77,26 @@ class TableStore:
         return path
 
 
+    def write_many(self, name: str, parts: dict[str, DataFrame]) -> str:
+        """Write several tables as one version of ``name``, committed together.
+
+        Each part is written under the version folder; a ``_COMMITTED`` marker
+        created last makes the version visible, so readers never see some
+        parts updated and others not.
+        """
+        versions = self.committed_versions(name)
+        number = versions[-1][0] + 1 if versions else 1
+        path = f"{self.table_path(name)}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{part}")
+        self._fs(path).create(self._Path(f"{path}/_COMMITTED")).close()
+        return path
+
+    def read_part(self, name: str, part: str) -> DataFrame | None:
+        path = self.latest_path(name)
+        return None if path is None else self.spark.read.parquet(f"{path}/{part}")
+
+
 def default_store_root(spark: SparkSession, source_dir: str, purpose: str) -> str:
     """A stable folder for outputs derived from ``source_dir``, under the cluster's
     shared checkpoint folder (``spark.checkpoint.dir``)."""
