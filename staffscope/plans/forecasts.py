@@ -20,7 +20,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -209,25 +209,52 @@ def posting_features(ctx: Context) -> DataFrame:
 
 
 def build_vacancy_duration_model(ctx: Context, seed: int = 42) -> DataFrame:
-    """Predicted days open for each open posting, with the model's held-out mean absolute error."""
+    """Predicted days open for each open posting, with held-out errors.
+
+    Gradient-boosted trees with absolute loss compete against the constant
+    median on a validation split of the training postings; the winner is
+    refitted on all training postings and scored on the held-out share.
+    HoldoutMAE is the chosen model's error, BaselineMAE the constant
+    median's, and Model names the choice.
+    """
     feats = posting_features(ctx)
     closed = feats.where(F.col("label").isNotNull())
     open_now = feats.where(F.col("DatePostingRemoved").isNull())
     train, test = closed.randomSplit([0.8, 0.2], seed=seed)
+    fit_part, validation = train.randomSplit([0.8, 0.2], seed=seed + 1)
     categorical = ["District", "Classification", "PostingMonth"]
-    pipeline = Pipeline(stages=[
-        *[StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep") for c in categorical],
-        OneHotEncoder(inputCols=[f"__{c}_idx" for c in categorical],
-                      outputCols=[f"__{c}_vec" for c in categorical], handleInvalid="keep"),
-        CountVectorizer(inputCol="SubjectList", outputCol="__subjects", binary=True),
-        VectorAssembler(inputCols=[*[f"__{c}_vec" for c in categorical], "__subjects"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed),
-    ])
-    model = pipeline.fit(train)
-    mae = RegressionEvaluator(labelCol="label", metricName="mae").evaluate(model.transform(test))
-    return model.transform(open_now).select(
+
+    def pipeline() -> Pipeline:
+        return Pipeline(stages=[
+            *[StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep") for c in categorical],
+            OneHotEncoder(inputCols=[f"__{c}_idx" for c in categorical],
+                          outputCols=[f"__{c}_vec" for c in categorical], handleInvalid="keep"),
+            CountVectorizer(inputCol="SubjectList", outputCol="__subjects", binary=True),
+            VectorAssembler(inputCols=[*[f"__{c}_vec" for c in categorical], "__subjects"], outputCol="features"),
+            GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=40, maxDepth=4,
+                         seed=seed),
+        ])
+
+    def median_of(df: DataFrame) -> float:
+        return float(df.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY label)")).first()[0])
+
+    def mae(df: DataFrame, prediction: F.Column) -> float:
+        return float(df.agg(F.avg(F.abs(F.col("label") - prediction))).first()[0])
+
+    trees_val = mae(pipeline().fit(fit_part).transform(validation), F.col("prediction"))
+    const_val = mae(validation, F.lit(median_of(fit_part)))
+    median = median_of(train)
+    baseline = mae(test, F.lit(median))
+    if trees_val < const_val:
+        model = pipeline().fit(train)
+        holdout = mae(model.transform(test), F.col("prediction"))
+        scored, name = model.transform(open_now), "gradient_boosted_trees"
+    else:
+        holdout, scored, name = baseline, open_now.withColumn("prediction", F.lit(median)), "median"
+    return scored.select(
         "EducationOrganizationId", "RequisitionNumber", "DatePosted",
-        F.greatest(F.lit(0.0), F.col("prediction")).alias("PredictedDays"), F.lit(float(mae)).alias("HoldoutMAE"))
+        F.greatest(F.lit(0.0), F.col("prediction")).alias("PredictedDays"),
+        F.lit(name).alias("Model"), F.lit(holdout).alias("HoldoutMAE"), F.lit(baseline).alias("BaselineMAE"))
 
 
 def _job(builder):
