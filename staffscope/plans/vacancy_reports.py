@@ -106,37 +106,44 @@ def build_vacancy_fill_match(ctx: Context, grace_days: int = 60) -> DataFrame:
     """Each filled posting matched to the first assignment that began at its organization and
     classification between posting and removal plus ``grace_days``.
 
-    Postings and assignments are merged into one date-ordered stream per
-    (organization, classification). Walking it from the latest date back, a
-    running minimum of (BeginDate, StaffUSI) over assignment rows gives each
-    posting the earliest assignment on or after its posting date, in one
-    pass and without pairing postings with candidates. The match holds when
-    that assignment begins by the removal date plus the grace period.
+    Both sides are first reduced to one row per (organization, classification,
+    day): assignments to the smallest StaffUSI starting that day (a partial
+    aggregation before the shuffle), postings to their distinct posting days.
+    These per-day rows are merged into one date-ordered stream per
+    (organization, classification); walking it from the latest day back, a
+    running minimum of (BeginDate, StaffUSI) gives each posting day the
+    earliest assignment on or after it, without pairing postings with
+    candidates. A window group thus holds at most one row per calendar day
+    and kind, however many rows share the organization and classification.
+    Postings are then joined back on their posting day, and a match holds
+    when that assignment begins by the removal date plus the grace period.
     """
+    group = ["EducationOrganizationId", "StaffClassificationDescriptorId"]
     filled = (ctx.table("descriptor").where(F.col("CodeValue") == "Filled")
               .select(F.col("DescriptorId").alias("__fid")))
     postings = (ctx.current("open_position")
                 .where(F.col("DatePosted").isNotNull() & F.col("DatePostingRemoved").isNotNull())
                 .join(F.broadcast(filled), F.col("PostingResultDescriptorId") == F.col("__fid"), "inner")
-                .select("EducationOrganizationId", "StaffClassificationDescriptorId", "RequisitionNumber",
-                        "DatePosted", "DatePostingRemoved",
-                        F.col("DatePosted").alias("__at"), F.lit(1).alias("__kind"),
-                        F.lit(None).cast("struct<BeginDate:date,StaffUSI:bigint>").alias("__cand")))
-    starts = (ctx.current("staff_assignment")
-              .select("EducationOrganizationId", "StaffClassificationDescriptorId",
-                      F.lit(None).cast("string").alias("RequisitionNumber"),
-                      F.lit(None).cast("date").alias("DatePosted"), F.lit(None).cast("date").alias("DatePostingRemoved"),
-                      F.col("BeginDate").alias("__at"), F.lit(0).alias("__kind"),
-                      F.struct("BeginDate", "StaffUSI").alias("__cand")))
-    groups = postings.select("EducationOrganizationId", "StaffClassificationDescriptorId").distinct()
-    stream = postings.unionByName(starts.join(groups, ["EducationOrganizationId", "StaffClassificationDescriptorId"],
-                                              "left_semi"))
-    w = (Window.partitionBy("EducationOrganizationId", "StaffClassificationDescriptorId")
-         .orderBy(F.col("__at").desc(), F.col("__kind").asc())
+                .select(*group, "RequisitionNumber", "DatePosted", "DatePostingRemoved"))
+    posting_days = postings.select(*group, F.col("DatePosted").alias("__at")).distinct().select(
+        *group, "__at", F.lit(1).alias("__kind"),
+        F.lit(None).cast("struct<BeginDate:date,StaffUSI:bigint>").alias("__cand"))
+    start_days = (ctx.current("staff_assignment")
+                  .join(postings.select(*group).distinct(), group, "left_semi")
+                  .groupBy(*group, F.col("BeginDate").alias("__at"))
+                  .agg(F.min("StaffUSI").alias("__staff"))
+                  .select(*group, "__at", F.lit(0).alias("__kind"),
+                          F.struct(F.col("__at").alias("BeginDate"), F.col("__staff").alias("StaffUSI"))
+                          .alias("__cand")))
+    w = (Window.partitionBy(*group).orderBy(F.col("__at").desc(), F.col("__kind").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nearest = stream.withColumn("__next", F.min("__cand").over(w)).where(F.col("__kind") == 1)
+    next_start = (posting_days.unionByName(start_days)
+                  .withColumn("__next", F.min("__cand").over(w))
+                  .where(F.col("__kind") == 1)
+                  .select(*group, F.col("__at").alias("DatePosted"), "__next"))
+    matched = postings.join(next_start, [*group, "DatePosted"], "left")
     ok = F.col("__next.BeginDate") <= F.date_add("DatePostingRemoved", grace_days)
-    return nearest.select(
+    return matched.select(
         "EducationOrganizationId", "RequisitionNumber", "DatePosted", "DatePostingRemoved",
         F.when(ok, F.col("__next.StaffUSI")).alias("StaffUSI"),
         F.when(ok, F.col("__next.BeginDate")).alias("BeginDate"),
