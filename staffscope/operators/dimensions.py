@@ -20,8 +20,8 @@ def codes(descriptor: DataFrame, field: str = "CodeValue", alias: str = "Label")
     return F.broadcast(descriptor.select("DescriptorId", F.col(field).alias(alias)).distinct())
 
 
-def decode(df: DataFrame, descriptor: DataFrame, id_col: str, out: str,
-           field: str = "CodeValue", default: str | None = None) -> DataFrame:
+def decode_descriptor(df: DataFrame, descriptor: DataFrame, id_col: str, out: str,
+                      field: str = "CodeValue", default: str | None = None) -> DataFrame:
     """Left lookup of a code's text into column ``out``; unknown codes give ``default``."""
     lookup = codes(descriptor, field, out).withColumnRenamed("DescriptorId", f"__id_{out}")
     joined = df.join(lookup, F.col(id_col) == F.col(f"__id_{out}"), "left").drop(f"__id_{out}")
@@ -103,6 +103,17 @@ def collapse_race(race_rows: DataFrame, keys: list[str], descriptor: DataFrame,
                           race_label(F.col("RaceCount"), F.col("__label"), settings).alias("RaceEthnic"))
 
 
+def collapse_staff_race(staff_race: DataFrame, descriptor: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per staff member: count of distinct race codes and the label (CodeValue, 'Multiple', 'None')."""
+    return collapse_race(staff_race, ["StaffUSI"], descriptor, "CodeValue", settings)
+
+
+def collapse_student_race(student_race: DataFrame, descriptor: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per (student, organization): count of distinct race codes and the label (ShortDescription)."""
+    return collapse_race(student_race, ["StudentUSI", "EducationOrganizationId"], descriptor,
+                         "ShortDescription", settings)
+
+
 def staff_race_labels(staff: DataFrame, staff_race: DataFrame, descriptor: DataFrame,
                       settings: Settings = DEFAULT) -> DataFrame:
     """One row per staff id found in staff or staff_race, with its race label (CodeValue)."""

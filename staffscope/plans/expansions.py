@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.functions.calendar import academic_month_number, academic_year, age_on, calendar_month_of, month_name
+from staffscope.functions.labels import effective_end, last_academic_year
 from staffscope.operators.expand import expand_range, expand_years
 from staffscope.operators.retention import retention_status
 from staffscope.plans.context import Context
@@ -33,8 +34,7 @@ def staff_year_bounds(df: DataFrame, ctx: Context, begin: str = "BeginDate", end
     year turns over in July.
     """
     s = ctx.settings
-    as_of = F.lit(ctx.as_of)
-    clamped = F.least(F.coalesce(F.col(end), as_of), as_of)
+    clamped = effective_end(end, ctx.as_of, clamp=True)
     return (df.withColumn("__first", academic_year(begin, s.staff_first_year_month))
               .withColumn("__last", academic_year(clamped, s.school_year_month)))
 
@@ -44,8 +44,7 @@ def student_year_bounds(df: DataFrame, ctx: Context, entry: str = "EntryDate",
     """Adds __first and __last for an enrollment; future exits are not capped."""
     s = ctx.settings
     return (df.withColumn("__first", academic_year(entry, s.school_year_month))
-              .withColumn("__last", academic_year(F.coalesce(F.col(exit_), F.lit(ctx.as_of)),
-                                                  s.school_year_month)))
+              .withColumn("__last", last_academic_year(exit_, ctx.as_of, s)))
 
 
 def build_staff_assignment_years(ctx: Context) -> DataFrame:
@@ -93,8 +92,22 @@ def posting_month_range(df: DataFrame, hiring_month: int = 8) -> DataFrame:
     return df.withColumn("__m_lo", F.greatest(p, F.lit(1))).withColumn("__m_hi", hi)
 
 
+def expand_open_months(df: DataFrame, hiring_month: int = 8) -> DataFrame:
+    """Month rows of open postings only: posting month through July."""
+    return expand_posting_months(df.where(F.col("DatePostingRemoved").isNull()), hiring_month)
+
+
+def expand_closed_months(df: DataFrame, hiring_month: int = 8) -> DataFrame:
+    """Month rows of closed postings only: posting month through removal month, year ignored."""
+    return expand_posting_months(df.where(F.col("DatePostingRemoved").isNotNull()), hiring_month)
+
+
 def expand_posting_months(df: DataFrame, hiring_month: int = 8) -> DataFrame:
-    """One row per academic month (``MonthNumber``) a posting counts as vacant, with ``Session``."""
+    """One row per academic month (``MonthNumber``) a posting counts as vacant, with ``Session``.
+
+    Open and closed postings are expanded in one pass; the result equals
+    ``union_vacancy_months(expand_open_months(df), expand_closed_months(df))``.
+    """
     ranged = posting_month_range(df, hiring_month)
     months = expand_range(ranged, F.col("__m_lo"), F.col("__m_hi"), "MonthNumber")
     return (months.withColumn("Session", month_name(calendar_month_of("MonthNumber", hiring_month)))

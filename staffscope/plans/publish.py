@@ -24,7 +24,33 @@ from staffscope.plans.snapshots import (
 )
 from staffscope.sources.extracts import Extracts
 from staffscope.sources.schemas import FACT_TABLES, TABLES
+from staffscope.operators.filters import active_enrollment_filter
+from staffscope.operators.sets import distinct_roster, project_tagged, union_populations
 from staffscope.sources.store import TableStore, default_store_root
+from staffscope.sources.views import publish_view, scan_view
+
+
+def register_snapshot_views(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> list[str]:
+    """Register the four snapshots as session views so they answer ``spark.sql``.
+
+    The demographics view is built from the staff and student views, as a
+    dashboard would stack them.
+    """
+    ctx = Context(spark, sf_dir, as_of)
+    publish_view(build_staff_years(ctx), "staff_years")
+    publish_view(build_student_years(ctx), "student_years")
+    publish_view(build_vacancy_months(ctx), "vacancy_months")
+    students = project_tagged(
+        active_enrollment_filter(scan_view(spark, "student_years")),
+        {"ID": "StudentID", "Campus": "Campus", "District": "District", "SchoolYear": "SchoolYear",
+         "RaceEthnic": "RaceEthnic"}, "TypeOf", "Student")
+    staff = project_tagged(
+        scan_view(spark, "staff_years"),
+        {"ID": "TeacherID", "Campus": "Campus", "District": "District", "SchoolYear": "SchoolYear",
+         "RaceEthnic": "RaceEthnic"}, "TypeOf", "Staff")
+    publish_view(distinct_roster(union_populations(students, staff), list(students.columns)),
+                 "population_demographics")
+    return ["staff_years", "student_years", "vacancy_months", "population_demographics"]
 
 
 def publish_snapshots(spark: SparkSession, sf_dir: str, as_of: date | None = None,

@@ -24,10 +24,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.functions.calendar import academic_year, age_on, school_year_label
-from staffscope.operators.dimensions import codes, collapse_race
+from staffscope.functions.calendar import academic_year, school_year_label
+from staffscope.functions.labels import (
+    default_label,
+    district_fallback,
+    exit_year,
+    near_retirement_flag,
+    new_hire_flag,
+    open_position_key,
+)
+from staffscope.operators.dimensions import codes, collapse_staff_race, collapse_student_race, decode_descriptor
 from staffscope.operators.expand import expand_years
+from staffscope.operators.filters import active_enrollment_filter
 from staffscope.operators.retention import retention_status
+from staffscope.operators.sets import distinct_roster, project_tagged, union_populations
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import (
     POSTING_KEY,
@@ -106,8 +116,8 @@ def staff_org_profile(ctx: Context) -> DataFrame:
             .select(
                 "EducationOrganizationId", "Campus", "SchoolId", "SchoolLat", "SchoolLong",
                 "SchoolSegment", "District", "LEAId",
-                F.coalesce("__plat", "__olat").alias("LeaLat"),
-                F.coalesce("__plong", "__olong").alias("LeaLong"),
+                district_fallback("__plat", "__olat").alias("LeaLat"),
+                district_fallback("__plong", "__olong").alias("LeaLong"),
             )
         )
     return ctx.memo("staff_org_profile", build)
@@ -127,8 +137,8 @@ def _staff_pairs(ctx: Context) -> DataFrame:
 
 
 def _staff_race(ctx: Context) -> DataFrame:
-    return collapse_race(ctx.distinct("staff_race"), ["StaffUSI"], ctx.table("descriptor"),
-                         "CodeValue", ctx.settings).select("StaffUSI", "RaceEthnic")
+    return collapse_staff_race(ctx.distinct("staff_race"), ctx.table("descriptor"),
+                               ctx.settings).select("StaffUSI", "RaceEthnic")
 
 
 def _expand_staff(ctx: Context, df: DataFrame) -> DataFrame:
@@ -171,19 +181,17 @@ def build_staff_years(ctx: Context) -> DataFrame:
             school_year_label(y + 1).alias("RetainedSchoolYear"),
             (y + 1).alias("RetainedSchoolYearStart"),
             "BeginDate", "EducationOrganizationId", "EndDate",
-            F.when(F.col("EndDate").isNotNull()
-                   & (academic_year("EndDate", s.school_year_month) == y), y).alias("nonRetentionYear"),
+            exit_year("EndDate", y, s).alias("nonRetentionYear"),
             "StaffAssignmentType",
-            F.coalesce("AssignmentSubjectCategory", F.lit(s.no_label)).alias("AssignmentSubjectCategory"),
-            F.coalesce("CredentialType", F.lit(s.no_label)).alias("CredentialType"),
+            default_label("AssignmentSubjectCategory", s.no_label).alias("AssignmentSubjectCategory"),
+            default_label("CredentialType", s.no_label).alias("CredentialType"),
             "Campus", "SchoolId", "SchoolLat", "SchoolLong",
-            F.coalesce("SchoolSegment", F.lit(s.district_segment)).alias("SchoolSegment"),
+            default_label("SchoolSegment", s.district_segment).alias("SchoolSegment"),
             "District", "LEAId", "LeaLat", "LeaLong",
-            F.coalesce("RaceEthnic", F.lit(s.no_label)).alias("RaceEthnic"),
+            default_label("RaceEthnic", s.no_label).alias("RaceEthnic"),
             "FirstName", "LastSurname", "YearsOfPriorTeachingExperience", "BirthDate",
-            F.when(academic_year("BeginDate", s.school_year_month) == y, F.lit("New Hire")).alias("NewHire"),
-            F.when(age_on("BirthDate", F.make_date(y + 1, F.lit(7), F.lit(1))) >= s.retirement_age,
-                   F.lit("Near Retirement")).alias("NearRetirement"),
+            new_hire_flag("BeginDate", y, s).alias("NewHire"),
+            near_retirement_flag("BirthDate", y, s).alias("NearRetirement"),
         )
         # Next-year places come from the lean person-organization-year rows,
         # not from the bridge-multiplied ones.
@@ -197,8 +205,8 @@ def build_staff_years(ctx: Context) -> DataFrame:
 
 
 def decode_assignment_type(df: DataFrame, desc: DataFrame) -> DataFrame:
-    lookup = codes(desc, "CodeValue", "StaffAssignmentType").withColumnRenamed("DescriptorId", "__cls")
-    return df.join(lookup, F.col("StaffClassificationDescriptorId") == F.col("__cls"), "left").drop("__cls")
+    """Adds StaffAssignmentType, the classification's CodeValue (NULL when unknown)."""
+    return decode_descriptor(df, desc, "StaffClassificationDescriptorId", "StaffAssignmentType")
 
 
 def _staff_lean_years(ctx: Context) -> DataFrame:
@@ -219,11 +227,10 @@ def _staff_lean_years(ctx: Context) -> DataFrame:
 
 
 def staff_roster_rows(ctx: Context) -> DataFrame:
-    """Distinct (ID, Campus, District, SchoolYear, RaceEthnic) of staff_years."""
-    return _staff_lean_years(ctx).select(
-        F.col("StaffUSI").alias("ID"), "Campus", "District",
-        school_year_label("SchoolYearStart").alias("SchoolYear"), "RaceEthnic",
-        F.lit("Staff").alias("TypeOf"))
+    """(ID, Campus, District, SchoolYear, RaceEthnic, TypeOf) rows of staff_years."""
+    rows = _staff_lean_years(ctx).withColumn("SchoolYear", school_year_label("SchoolYearStart"))
+    return project_tagged(rows, {"ID": "StaffUSI", "Campus": "Campus", "District": "District",
+                                 "SchoolYear": "SchoolYear", "RaceEthnic": "RaceEthnic"}, "TypeOf", "Staff")
 
 
 # Students -----------------------------------------------------------------------
@@ -245,8 +252,7 @@ def _student_orgs(ctx: Context) -> DataFrame:
 
 
 def _student_race(ctx: Context) -> DataFrame:
-    return collapse_race(ctx.distinct("student_race"), ["StudentUSI", "EducationOrganizationId"],
-                         ctx.table("descriptor"), "ShortDescription", ctx.settings) \
+    return collapse_student_race(ctx.distinct("student_race"), ctx.table("descriptor"), ctx.settings) \
         .select(F.col("StudentUSI").alias("__race_student"),
                 F.col("EducationOrganizationId").alias("__race_org"), "RaceEthnic")
 
@@ -282,17 +288,17 @@ def build_student_years(ctx: Context) -> DataFrame:
 def student_roster_rows(ctx: Context) -> DataFrame:
     """Distinct roster rows of open-enrollment students from student_years."""
     s = ctx.settings
-    pairs = _student_enriched_pairs(ctx).where(F.col("ExitWithdrawDate").isNull())
-    years = expand_years(pairs, F.col("__first"), F.col("__last"), s.student_max_offset, ctx.min_year)
-    return years.select(F.col("StudentUSI").alias("ID"), "Campus", "District",
-                        school_year_label("SchoolYearStart").alias("SchoolYear"),
-                        F.coalesce("RaceEthnic", F.lit(s.no_label)).alias("RaceEthnic"),
-                        F.lit("Student").alias("TypeOf"))
+    pairs = active_enrollment_filter(_student_enriched_pairs(ctx))
+    years = (expand_years(pairs, F.col("__first"), F.col("__last"), s.student_max_offset, ctx.min_year)
+             .withColumn("SchoolYear", school_year_label("SchoolYearStart"))
+             .withColumn("RaceEthnic", default_label("RaceEthnic", s.no_label)))
+    return project_tagged(years, {"ID": "StudentUSI", "Campus": "Campus", "District": "District",
+                                  "SchoolYear": "SchoolYear", "RaceEthnic": "RaceEthnic"}, "TypeOf", "Student")
 
 
 def build_population_demographics(ctx: Context) -> DataFrame:
-    return ctx.memo("population_demographics", lambda: (
-        student_roster_rows(ctx).unionByName(staff_roster_rows(ctx)).distinct().select(*DEMOGRAPHICS_COLUMNS)))
+    return ctx.memo("population_demographics", lambda: distinct_roster(
+        union_populations(student_roster_rows(ctx), staff_roster_rows(ctx)), DEMOGRAPHICS_COLUMNS))
 
 
 # Vacancies ----------------------------------------------------------------------
@@ -318,12 +324,12 @@ def build_vacancy_months(ctx: Context) -> DataFrame:
         months = expand_posting_months(postings, s.hiring_year_month)
         return months.select(
             "EducationOrganizationId", "DatePosted", "DatePostingRemoved", "RequisitionNumber",
-            F.when(F.col("DatePostingRemoved").isNull(), F.col("RequisitionNumber")).alias("isPositionOpen"),
-            F.coalesce("AssignmentCategory", F.lit(s.no_label)).alias("AssignmentCategory"),
-            F.coalesce("Segment", F.lit(s.district_segment)).alias("Segment"),
+            open_position_key("DatePostingRemoved", "RequisitionNumber").alias("isPositionOpen"),
+            default_label("AssignmentCategory", s.no_label).alias("AssignmentCategory"),
+            default_label("Segment", s.district_segment).alias("Segment"),
             "AssignmentType", "Campus", "SchoolId",
-            F.coalesce("District", "Campus").alias("District"),
-            F.coalesce("LEAId", "SchoolId").alias("LEAId"),
+            district_fallback("District", "Campus").alias("District"),
+            district_fallback("LEAId", "SchoolId").alias("LEAId"),
             school_year_label(academic_year("DatePosted", s.hiring_year_month)).alias("SchoolYear"),
             "Session",
             F.col("LastModifiedDate").alias("LastRefreshed"),

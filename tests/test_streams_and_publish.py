@@ -80,3 +80,23 @@ def test_ingest_counts(spark, tmp_path):
     assert row["rows_distinct"] == raw.distinct().count()
     assert row["rows_current"] == current_versions(raw, "staff_assignment").count()
     assert len(summary) == 12
+
+
+def test_snapshot_views_answer_sql(spark):
+    folder = sf_dir("0.001")
+    names = publish.register_snapshot_views(spark, folder)
+    assert names == ["staff_years", "student_years", "vacancy_months", "population_demographics"]
+    from staffscope.plans import snapshots
+    via_sql = spark.sql("SELECT * FROM population_demographics")
+    assert rows_of_spark(via_sql) == rows_of_spark(snapshots.population_demographics(spark, folder))
+    assert spark.sql("SELECT count(*) FROM staff_years").first()[0] == snapshots.staff_years(spark, folder).count()
+
+
+def test_fused_month_expansion_equals_branch_union(spark):
+    from staffscope.operators.sets import union_vacancy_months
+    from staffscope.plans.expansions import expand_closed_months, expand_open_months, expand_posting_months
+    postings = spark.read.parquet(f"{sf_dir('0.01')}/open_position.parquet").select(
+        "EducationOrganizationId", "RequisitionNumber", "DatePosted", "DatePostingRemoved")
+    fused = expand_posting_months(postings)
+    branches = union_vacancy_months(expand_open_months(postings), expand_closed_months(postings))
+    assert rows_of_spark(fused) == rows_of_spark(branches)
