@@ -37,9 +37,16 @@ from staffscope.sources.store import TableStore, default_store_root
 
 
 def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+    """A file stream over ``path``: a folder of Parquet files, or one file (streamed as its
+    folder filtered to that file name)."""
     reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
 
