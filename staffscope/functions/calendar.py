@@ -28,10 +28,6 @@ def academic_year(d: Column | str, start_month: int) -> Column:
     return (F.year(d) - (F.month(d) < F.lit(start_month)).cast("int")).cast("int")
 
 
-def year_of_date(d: date) -> int:
-    return d.year
-
-
 def academic_year_of(d: date, start_month: int) -> int:
     """Python twin of :func:`academic_year` for driver-side parameters."""
     return d.year - (1 if d.month < start_month else 0)

@@ -146,7 +146,8 @@ def _expand_staff(ctx: Context, df: DataFrame) -> DataFrame:
     return expand_years(df, F.col("__first"), F.col("__last"), s.staff_max_offset, ctx.min_year)
 
 
-def build_staff_years(ctx: Context) -> DataFrame:
+def build_staff_years(ctx: Context, strict: bool = False) -> DataFrame:
+    """Staff snapshot rows; ``strict`` fails on an exit with several rows the next year."""
     def build():
         s = ctx.settings
         desc = ctx.table("descriptor")
@@ -199,9 +200,9 @@ def build_staff_years(ctx: Context) -> DataFrame:
             F.col("StaffUSI").alias("TeacherID"), "SchoolYearStart", "Campus", "District")
         classified = retention_status(rows.withColumn("__exits", F.col("nonRetentionYear").isNotNull()),
                                       "TeacherID", "SchoolYearStart", "Campus", "District", "__exits",
-                                      places_from=places)
+                                      places_from=places, strict=strict)
         return classified.select(*STAFF_YEARS_COLUMNS)
-    return ctx.memo("staff_years", build)
+    return ctx.memo(f"staff_years:{strict}", build)
 
 
 def decode_assignment_type(df: DataFrame, desc: DataFrame) -> DataFrame:
@@ -339,9 +340,9 @@ def build_vacancy_months(ctx: Context) -> DataFrame:
 
 # Jobs over one extract folder -------------------------------------------------
 
-def staff_years(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> DataFrame:
+def staff_years(spark: SparkSession, sf_dir: str, as_of: date | None = None, strict: bool = False) -> DataFrame:
     """Staff snapshot: one row per current assignment per school year, 30 columns."""
-    return build_staff_years(Context(spark, sf_dir, as_of))
+    return build_staff_years(Context(spark, sf_dir, as_of), strict)
 
 
 def student_years(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> DataFrame:

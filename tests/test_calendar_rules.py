@@ -189,3 +189,14 @@ def test_same_day_enrollments_multiply(spark, tmp_path):
 def test_python_academic_year():
     assert academic_year_of(date(2025, 6, 30), 7) == 2024
     assert academic_year_of(date(2025, 7, 1), 7) == 2025
+
+
+def test_strict_retention_fails_on_several_next_year_rows(spark, tmp_path):
+    rows = [assignment(1, 101, date(2021, 8, 15), date(2022, 5, 31)),
+            assignment(1, 102, date(2022, 8, 20), None), assignment(1, 201, date(2022, 8, 20), None)]
+    folder = write_extract(spark, str(tmp_path), descriptor=DESCRIPTORS, edorg=ORGS, staff_assignment=rows,
+                           staff=[staff_row(1)])
+    relaxed = snapshots.staff_years(spark, folder, AS_OF).where("SchoolYearStart = 2021").collect()
+    assert {r["RetentionStatus"] for r in relaxed} == {"RetainedDistrictNotSchool"}
+    with pytest.raises(Exception, match="several rows the following year"):
+        snapshots.staff_years(spark, folder, AS_OF, strict=True).collect()
