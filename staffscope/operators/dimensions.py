@@ -16,8 +16,12 @@ from staffscope.settings import DEFAULT, Settings
 
 
 def codes(descriptor: DataFrame, field: str = "CodeValue", alias: str = "Label") -> DataFrame:
-    """(DescriptorId, label) of the code dictionary, ready for a broadcast lookup."""
-    return F.broadcast(descriptor.select("DescriptorId", F.col(field).alias(alias)).distinct())
+    """(DescriptorId, label) of the code dictionary, ready for a broadcast lookup.
+
+    Descriptor ids are unique and the dictionary is a fixed list of codes, so
+    the broadcast side has a known small bound.
+    """
+    return F.broadcast(descriptor.select("DescriptorId", F.col(field).alias(alias)))
 
 
 def decode_descriptor(df: DataFrame, descriptor: DataFrame, id_col: str, out: str,
@@ -55,7 +59,7 @@ def org_dimension(edorg: DataFrame, edorg_address: DataFrame, descriptor: DataFr
         .agg(F.array_sort(F.collect_set("__seg")).alias("Segments"))
     )
     addresses = (
-        edorg_address.distinct()
+        edorg_address
         .groupBy("EducationOrganizationId")
         .agg(F.count(F.lit(1)).cast("int").alias("AddressCount"))
     )
@@ -91,11 +95,11 @@ def race_label(count: Column, label: Column, settings: Settings = DEFAULT) -> Co
 def collapse_race(race_rows: DataFrame, keys: list[str], descriptor: DataFrame,
                   field: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per ``keys``: the number of distinct race codes and the collapsed label."""
+    # One grouped pass: the set of a key's codes is bounded by the code list.
     per_key = (
-        race_rows.select(*keys, "RaceDescriptorId").distinct()
-        .groupBy(*keys)
-        .agg(F.count("RaceDescriptorId").cast("int").alias("RaceCount"),
-             F.min("RaceDescriptorId").alias("__code"))
+        race_rows.groupBy(*keys)
+        .agg(F.collect_set("RaceDescriptorId").alias("__codes"))
+        .select(*keys, F.size("__codes").cast("int").alias("RaceCount"), F.array_min("__codes").alias("__code"))
     )
     decoded = per_key.join(codes(descriptor, field, "__label"),
                            F.col("__code") == F.col("DescriptorId"), "left")

@@ -154,11 +154,11 @@ def build_staff_years(ctx: Context, strict: bool = False) -> DataFrame:
         staff = ctx.table("staff").select(
             "StaffUSI", "FirstName", "LastSurname", "YearsOfPriorTeachingExperience", "BirthDate",
             F.col("StaffUSI").alias("__staff_id"))
-        subjects = (ctx.distinct("staff_subject")
-                    .join(codes(desc, "CodeValue", "AssignmentSubjectCategory"),
-                          F.col("AcademicSubjectDescriptorId") == F.col("DescriptorId"), "left")
-                    .select(F.col("StaffUSI").alias("__sub_staff"), F.col("SchoolId").alias("__sub_school"),
-                            "AssignmentSubjectCategory"))
+        # Subjects grouped per (staff, school): one row per join key, so the
+        # join reuses the grouping's partitioning; rows multiply after the join.
+        subjects = (ctx.table("staff_subject")
+                    .groupBy(F.col("StaffUSI").alias("__sub_staff"), F.col("SchoolId").alias("__sub_school"))
+                    .agg(F.collect_set("AcademicSubjectDescriptorId").alias("__subject_ids")))
         credentials = (ctx.distinct("staff_credential")
                        .join(codes(desc, "ShortDescription", "CredentialType"),
                              F.col("TeachingCredentialDescriptorId") == F.col("DescriptorId"), "left")
@@ -169,6 +169,9 @@ def build_staff_years(ctx: Context, strict: bool = False) -> DataFrame:
             .join(_staff_race(ctx), "StaffUSI", "left")
             .join(subjects, (F.col("StaffUSI") == F.col("__sub_staff"))
                   & (F.col("EducationOrganizationId") == F.col("__sub_school")), "left")
+            .withColumn("__subject_id", F.explode_outer("__subject_ids"))
+            .join(codes(desc, "CodeValue", "AssignmentSubjectCategory").withColumnRenamed("DescriptorId", "__sid"),
+                  F.col("__subject_id") == F.col("__sid"), "left")
             .join(credentials, F.col("__staff_id") == F.col("__cred_staff"), "left")
         )
         pairs = decode_assignment_type(pairs, desc)

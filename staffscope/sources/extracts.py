@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staffscope.sources.schemas import FACT_TABLES, schema_of
+from staffscope.sources.schemas import FACT_TABLES, UNIQUE_ROW_TABLES, schema_of
 
 
 # Resolved as-of dates per extract folder, keyed by the fact files' sizes and
@@ -59,7 +59,9 @@ class Extracts:
         return self._frames[table]
 
     def distinct(self, table: str) -> DataFrame:
-        """Distinct rows: exact copies count once."""
+        """Distinct rows: exact copies count once (no work for extracts guaranteed copy-free)."""
+        if table in UNIQUE_ROW_TABLES:
+            return self.table(table)
         return self.table(table).distinct()
 
     def current(self, table: str) -> DataFrame:

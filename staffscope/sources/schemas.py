@@ -45,6 +45,10 @@ NATURAL_KEYS = {
 
 FACT_TABLES = list(NATURAL_KEYS)
 
+# Extracts whose rows are guaranteed unique (no exact copies), so reading their
+# distinct rows needs no de-duplication shuffle.
+UNIQUE_ROW_TABLES = ["descriptor", "edorg", "edorg_address", "staff", "staff_credential", "student"]
+
 
 def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS_DDL[table])
