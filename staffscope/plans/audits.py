@@ -151,26 +151,52 @@ def build_descriptor_decode_audit(ctx: Context) -> DataFrame:
 def build_overlapping_assignments(ctx: Context) -> DataFrame:
     """Pairs of a person's current assignments at different organizations with overlapping dates.
 
-    The self-join is keyed on the person and keeps only overlapping pairs;
-    each person's assignments are few, so candidate pairs stay bounded.
+    Two ranges overlap exactly when the one beginning later begins inside the
+    other, so every pair is found once, on the day the overlap starts. Each
+    assignment is offered as the later side only in the calendar year it
+    begins, and as the earlier side in every year from its begin to its end
+    (an open end stops at the person's latest begin, after which no partner
+    can start). Joining on (person, year) compares an assignment only with
+    the assignments of that person running in the year it begins, instead of
+    with every assignment of the person, so a person with a long history does
+    not produce a quadratic candidate list.
     """
     far = F.to_date(F.lit("9999-12-31"))
     cur = (ctx.current("staff_assignment")
            .where(F.col("EndDate").isNull() | (F.col("EndDate") >= F.col("BeginDate")))
            .select("StaffUSI", "EducationOrganizationId", "StaffClassificationDescriptorId", "BeginDate", "EndDate"))
-    a = cur.select("StaffUSI", F.col("EducationOrganizationId").alias("OrgA"),
-                   F.col("StaffClassificationDescriptorId").alias("ClassA"), F.col("BeginDate").alias("BeginA"),
-                   F.col("EndDate").alias("__ea"))
-    b = cur.select(F.col("StaffUSI").alias("__sb"), F.col("EducationOrganizationId").alias("OrgB"),
-                   F.col("StaffClassificationDescriptorId").alias("ClassB"), F.col("BeginDate").alias("BeginB"),
-                   F.col("EndDate").alias("__eb"))
-    cond = ((F.col("StaffUSI") == F.col("__sb")) & (F.col("OrgA") != F.col("OrgB"))
-            & (F.struct("OrgA", "ClassA", "BeginA") < F.struct("OrgB", "ClassB", "BeginB"))
-            & (F.col("BeginA") <= F.coalesce("__eb", far)) & (F.col("BeginB") <= F.coalesce("__ea", far)))
-    end = F.least(F.coalesce("__ea", far), F.coalesce("__eb", far))
-    return a.join(b, cond, "inner").select(
-        "StaffUSI", "OrgA", "ClassA", "BeginA", "OrgB", "ClassB", "BeginB",
-        F.greatest("BeginA", "BeginB").alias("OverlapStart"),
+    last_begin = cur.groupBy("StaffUSI").agg(F.max("BeginDate").alias("__last_begin"))
+    earlier = (cur.join(last_begin, "StaffUSI")
+               .select("StaffUSI", F.col("EducationOrganizationId").alias("__org_e"),
+                       F.col("StaffClassificationDescriptorId").alias("__class_e"),
+                       F.col("BeginDate").alias("__begin_e"), F.col("EndDate").alias("__end_e"),
+                       F.explode(F.sequence(
+                           F.year("BeginDate"),
+                           F.year(F.least(F.coalesce("EndDate", far), F.col("__last_begin"))))).alias("__year")))
+    later = cur.select("StaffUSI", F.col("EducationOrganizationId").alias("__org_l"),
+                       F.col("StaffClassificationDescriptorId").alias("__class_l"),
+                       F.col("BeginDate").alias("__begin_l"), F.col("EndDate").alias("__end_l"),
+                       F.year("BeginDate").alias("__year"))
+    e_key = F.struct("__org_e", "__class_e")
+    l_key = F.struct("__org_l", "__class_l")
+    cond = ((F.col("__org_e") != F.col("__org_l"))
+            & (F.col("__begin_l") <= F.coalesce("__end_e", far))
+            & ((F.col("__begin_e") < F.col("__begin_l"))
+               | ((F.col("__begin_e") == F.col("__begin_l")) & (e_key < l_key))))
+    pairs = later.join(earlier, ["StaffUSI", "__year"]).where(cond)
+    e_first = F.struct("__org_e", "__class_e", "__begin_e") < F.struct("__org_l", "__class_l", "__begin_l")
+
+    def side(e_col, l_col):
+        return F.when(e_first, F.col(e_col)).otherwise(F.col(l_col))
+
+    end = F.least(F.coalesce("__end_e", far), F.coalesce("__end_l", far))
+    return pairs.select(
+        "StaffUSI",
+        side("__org_e", "__org_l").alias("OrgA"), side("__class_e", "__class_l").alias("ClassA"),
+        side("__begin_e", "__begin_l").alias("BeginA"),
+        side("__org_l", "__org_e").alias("OrgB"), side("__class_l", "__class_e").alias("ClassB"),
+        side("__begin_l", "__begin_e").alias("BeginB"),
+        F.col("__begin_l").alias("OverlapStart"),
         F.when(end == far, F.lit(None).cast("date")).otherwise(end).alias("OverlapEnd"))
 
 
@@ -202,15 +228,20 @@ def build_staff_duplicate_candidates(ctx: Context) -> DataFrame:
 def build_staff_identity_clusters(ctx: Context) -> DataFrame:
     """Clusters of staff ids linked by duplicate-name matches or shared credential identifiers.
 
-    A shared identifier links each holder to the identifier's smallest id (a
-    star), which connects the same records as linking every pair.
+    Every group of equal normalized names and birth date, and every shared
+    credential identifier, links each member to the group's smallest id (a
+    star). That connects the same records as linking every pair, with edges
+    linear in the group size, so a very large group never turns into a
+    quadratic pair list.
     """
-    names = build_staff_duplicate_candidates(ctx).select(F.col("StaffUSI_a").alias("src"),
-                                                        F.col("StaffUSI_b").alias("dst"))
+    def star(members: DataFrame, group: list[str]) -> DataFrame:
+        hubs = members.groupBy(*group).agg(F.min("StaffUSI").alias("__hub"))
+        return (members.join(hubs, group).where(F.col("StaffUSI") != F.col("__hub"))
+                .select(F.col("__hub").alias("src"), F.col("StaffUSI").alias("dst")))
+
+    names = star(_normalized_staff(ctx), ["NormFirst", "NormLast", "BirthDate"])
     creds = ctx.distinct("staff_credential").select("CredentialIdentifier", "StaffUSI").distinct()
-    hubs = creds.groupBy("CredentialIdentifier").agg(F.min("StaffUSI").alias("__hub"))
-    shared = (creds.join(hubs, "CredentialIdentifier").where(F.col("StaffUSI") != F.col("__hub"))
-              .select(F.col("__hub").alias("src"), F.col("StaffUSI").alias("dst")))
+    shared = star(creds.where(F.col("CredentialIdentifier").isNotNull()), ["CredentialIdentifier"])
     edges = names.unionByName(shared).distinct()
     labels = connected_components(edges, "src", "dst")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("ClusterSize"))

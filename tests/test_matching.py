@@ -1,8 +1,12 @@
 """Name normalization, duplicate pairs and identity clusters against brute force."""
 
 import itertools
+import os
+from collections import Counter
 
-from conftest import sf_dir
+import pytest
+
+from conftest import data_root, sf_dir
 from staffscope.functions.text import normalize_name, normalize_text
 from staffscope.operators.graph import connected_components
 from staffscope.plans import audits
@@ -24,19 +28,20 @@ def test_normalize_name_column_matches_python(spark):
     assert got == [normalize_text(v) for v in values]
 
 
-def test_duplicate_candidates_brute_force(spark):
-    staff = spark.read.parquet(f"{sf_dir('0.01')}/staff.parquet").collect()
+@pytest.mark.parametrize("folder", [sf_dir("0.01"), os.path.join(data_root(), "odd")], ids=os.path.basename)
+def test_duplicate_candidates_brute_force(spark, folder):
+    staff = spark.read.parquet(f"{folder}/staff.parquet").collect()
     key = {}
     for r in staff:
         if r["BirthDate"] is not None:
             key.setdefault((normalize_text(r["FirstName"]), normalize_text(r["LastSurname"]), r["BirthDate"]),
-                           []).append(r["StaffUSI"])
-    want = set()
+                           set()).add(r["StaffUSI"])
+    want = []
     for (first, last, birth), ids in key.items():
         for a, b in itertools.combinations(sorted(ids), 2):
-            want.add((a, b, first, last, birth))
-    got = {tuple(r) for r in audits.staff_duplicate_candidates(spark, sf_dir("0.01")).collect()}
-    assert got == want
+            want.append((a, b, first, last, birth))
+    got = [tuple(r) for r in audits.staff_duplicate_candidates(spark, folder).collect()]
+    assert Counter(got) == Counter(want)
 
 
 def _union_find(edges):
@@ -66,13 +71,14 @@ def test_connected_components_long_chain_and_star(spark):
     assert got == want
 
 
-def test_identity_clusters_brute_force(spark):
-    folder = sf_dir("0.01")
+@pytest.mark.parametrize("folder", [sf_dir("0.01"), os.path.join(data_root(), "odd")], ids=os.path.basename)
+def test_identity_clusters_brute_force(spark, folder):
     pairs = [(r["StaffUSI_a"], r["StaffUSI_b"]) for r in audits.staff_duplicate_candidates(spark, folder).collect()]
     creds = spark.read.parquet(f"{folder}/staff_credential.parquet").collect()
     holders = {}
     for r in creds:
-        holders.setdefault(r["CredentialIdentifier"], set()).add(r["StaffUSI"])
+        if r["CredentialIdentifier"] is not None:
+            holders.setdefault(r["CredentialIdentifier"], set()).add(r["StaffUSI"])
     for ids in holders.values():
         pairs += list(itertools.combinations(sorted(ids), 2))
     comp = _union_find(pairs)
