@@ -101,14 +101,36 @@ def build_quarantine_invalid_rows(ctx: Context) -> DataFrame:
     return out
 
 
+def _checked_values(ctx: Context, checks: list[tuple], value) -> DataFrame:
+    """One long table of (table_name, column_name, tag, value) over all checked columns.
+
+    ``checks`` holds (table, column, tag, ...) entries. Each table is read
+    once: its checked columns become an array of structs that is exploded in
+    the scanning task, so a table with several checked columns costs one scan
+    and one current-version shuffle, not one per column.
+    """
+    by_table: dict[str, list[tuple]] = {}
+    for check in checks:
+        by_table.setdefault(check[0], []).append(check)
+    parts = []
+    for table, table_checks in by_table.items():
+        cells = [F.struct(F.lit(column).alias("column_name"), F.lit(tag).alias("__tag"),
+                          value(column, *rest).alias("__values"))
+                 for _, column, tag, *rest in table_checks]
+        parts.append(_rows(ctx, table)
+                     .select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
+                     .select("table_name", "column_name", "__tag", F.explode("__values").alias("__id")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def build_referential_integrity_report(ctx: Context) -> DataFrame:
     """Per table and id column: rows checked, orphan rows and orphan values."""
-    checks = None
-    for table, column, target in REFERENCE_CHECKS:
-        part = (_rows(ctx, table).where(F.col(column).isNotNull())
-                .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                        F.lit(target).alias("__target"), F.col(column).cast("bigint").alias("__id")))
-        checks = part if checks is None else checks.unionByName(part)
+    checks = (_checked_values(ctx, REFERENCE_CHECKS, lambda column: F.array(F.col(column).cast("bigint")))
+              .where(F.col("__id").isNotNull())
+              .withColumnRenamed("__tag", "__target"))
     known = None
     for target, column in TARGET_IDS.items():
         part = ctx.table(target).select(F.lit(target).alias("__target"), F.col(column).alias("__id"),
@@ -130,14 +152,11 @@ def build_referential_integrity_report(ctx: Context) -> DataFrame:
 
 def build_descriptor_decode_audit(ctx: Context) -> DataFrame:
     """Coded values missing from the code dictionary or from another code family."""
-    uses = None
-    for table, column, family, is_list in CODE_FAMILIES:
-        df = _rows(ctx, table)
-        value = F.explode(column) if is_list else F.col(column)
-        part = (df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                          F.lit(family).alias("__family"), value.alias("DescriptorId"))
-                .where(F.col("DescriptorId").isNotNull()))
-        uses = part if uses is None else uses.unionByName(part)
+    uses = (_checked_values(ctx, CODE_FAMILIES,
+                            lambda column, is_list: F.col(column) if is_list else F.array(F.col(column)))
+            .where(F.col("__id").isNotNull())
+            .select("table_name", "column_name", F.col("__tag").alias("__family"),
+                    F.col("__id").cast("bigint").alias("DescriptorId")))
     namespaces = F.broadcast(ctx.table("descriptor").select("DescriptorId", "Namespace"))
     checked = uses.join(namespaces, "DescriptorId", "left")
     fits = F.col("Namespace").isNotNull() & F.col("Namespace").endswith(F.concat(F.col("__family"), F.lit("Descriptor")))
