@@ -1,21 +1,64 @@
-"""Plan shape of the snapshots: no Python in the hot path, no cartesian or nested-loop joins."""
+"""Plan shape and partitioning independence.
+
+No job may pair rows without an equality key (cartesian or nested-loop
+joins), run a window over the whole table in one partition, or evaluate
+Python in the snapshots' hot path; and a job's rows may not depend on how
+many shuffle partitions the session uses.
+"""
+
+import re
+from collections import Counter
 
 import pytest
 
 from conftest import sf_dir
-from staffscope.plans import snapshots, staff_reports
+from staffscope.plans import audits, point_in_time, snapshots, staff_reports
+from staffscope.plans.reference_sql import available
+from test_reference_sql import job
+
+SNAPSHOTS = [snapshots.staff_years, snapshots.student_years, snapshots.vacancy_months,
+             snapshots.population_demographics, staff_reports.district_scorecard]
+
+UNPAIRED = ["CartesianProduct", "BroadcastNestedLoopJoin"]
+
 
-JOBS = [snapshots.staff_years, snapshots.student_years, snapshots.vacancy_months,
-        snapshots.population_demographics, staff_reports.district_scorecard]
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_plan_shape(spark, job):
-    plan = job(spark, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
-    for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
+@pytest.mark.parametrize("fn", SNAPSHOTS, ids=lambda j: j.__name__)
+def test_snapshot_plans_stay_in_the_jvm(spark, fn):
+    plan = _plan(fn(spark, sf_dir("0.001")))
+    for bad in UNPAIRED + ["BatchEvalPython", "ArrowEvalPython"]:
         assert bad not in plan, bad
 
 
+@pytest.mark.parametrize("name", [n for n in available() if not n.endswith("_upsert")])
+def test_no_unkeyed_joins_or_global_windows(spark, name):
+    plan = _plan(job(name)(spark, sf_dir("0.001")))
+    for bad in UNPAIRED:
+        assert bad not in plan, bad
+    # A window node lists its partition columns second; an empty list means one partition.
+    assert not re.search(r"Window \[[^\n]*\], \[\]", plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark):
-    plan = snapshots.vacancy_months(spark, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(snapshots.vacancy_months(spark, sf_dir("0.001")))
     assert "ReadSchema" in plan
+
+
+@pytest.mark.parametrize("fn", [snapshots.staff_years, audits.overlapping_assignments,
+                                audits.enrollment_spans_merged, point_in_time.daily_enrollment_counts,
+                                staff_reports.top_turnover_schools],
+                         ids=lambda j: j.__name__)
+def test_rows_do_not_depend_on_partitioning(spark, fn):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ["3", "29"]:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(Counter(tuple(r) for r in fn(spark, sf_dir("0.01")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+    assert sum(results[0].values()) > 0
