@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffscope.functions.calendar import MONTH_NAMES, academic_year
@@ -150,6 +150,53 @@ def build_vacancy_fill_match(ctx: Context, grace_days: int = 60) -> DataFrame:
         F.when(ok, F.datediff("__next.BeginDate", "DatePosted")).alias("DaysToStart"))
 
 
+def _week_ending(d: Column | str) -> Column:
+    """The Sunday on or after ``d``: the end of the Monday-to-Sunday week holding ``d``."""
+    return F.next_day(F.date_sub(d if isinstance(d, Column) else F.col(d), 1), "Sun")
+
+
+def build_vacancy_backlog_by_week(ctx: Context) -> DataFrame:
+    """Postings open at the end of each week (Sunday), per district.
+
+    A current posting is open at the end of day D when it was posted on or
+    before D and not removed by D (removal date after D, or none). Each
+    posting adds +1 at the first week end it is open and -1 at the first
+    week end on or after its removal; the events are summed per district and
+    week (a partial aggregation, so a district with very many postings is
+    reduced map-side), every week from the district's first open week to the
+    last week end on or before the as-of date is filled in, and a running
+    sum over each district's weeks gives the count. A window group holds one
+    row per calendar week, however many postings a district has.
+    """
+    s = ctx.settings
+    last_week = _week_ending(F.date_sub(F.lit(ctx.as_of), 6))
+    posted = F.col("DatePosted")
+    removed = F.col("DatePostingRemoved")
+    first_open = _week_ending(posted)
+    closes = _week_ending(removed)
+    postings = (ctx.current("open_position")
+                .where(posted.isNotNull() & (removed.isNull() | (closes > first_open)))
+                .select("EducationOrganizationId", first_open.alias("__open"), closes.alias("__close")))
+    leas = ctx.org_dim.select("EducationOrganizationId", "LEAId", "District")
+    located = postings.join(leas, "EducationOrganizationId", "left").where(F.col("__open") <= last_week)
+    events = (located.select("LEAId", "District", F.col("__open").alias("WeekEnding"), F.lit(1).alias("__d"))
+              .unionByName(located.where(F.col("__close") <= last_week)
+                           .select("LEAId", "District", F.col("__close").alias("WeekEnding"),
+                                   F.lit(-1).alias("__d"))))
+    weeks = (located.groupBy("LEAId", "District").agg(F.min("__open").alias("__first"))
+             .select("LEAId", "District",
+                     F.explode(F.sequence("__first", last_week, F.expr("INTERVAL 7 DAYS"))).alias("WeekEnding"),
+                     F.lit(0).alias("__d")))
+    per_week = events.unionByName(weeks).groupBy("LEAId", "District", "WeekEnding").agg(F.sum("__d").alias("__d"))
+    w = (Window.partitionBy("LEAId", "District").orderBy("WeekEnding")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_week.select(
+        "LEAId", "District",
+        academic_year("WeekEnding", s.hiring_year_month).alias("SchoolYearStart"),
+        "WeekEnding",
+        F.sum("__d").over(w).cast("bigint").alias("OpenPositions"))
+
+
 def _job(builder):
     def job(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> DataFrame:
         return builder(Context(spark, sf_dir, as_of))
@@ -164,6 +211,7 @@ vacancy_pivot_by_month = _job(build_vacancy_pivot_by_month)
 vacancy_duration_stats = _job(build_vacancy_duration_stats)
 approx_vacancy_duration_quantiles = _job(build_approx_vacancy_duration_quantiles)
 vacancy_fill_match = _job(build_vacancy_fill_match)
+vacancy_backlog_by_week = _job(build_vacancy_backlog_by_week)
 
 
 def open_positions_as_of(spark: SparkSession, sf_dir: str, on_date: date | None = None) -> DataFrame:

@@ -1,0 +1,80 @@
+"""Weekly vacancy backlog against a day-by-day count of open postings.
+
+All organizations and postings below are made up for the test.
+"""
+
+from datetime import date, datetime, timedelta
+
+from extract_builder import write_extract
+from staffscope.plans import vacancy_reports
+
+AS_OF = date(2025, 3, 12)  # a Wednesday; the last full week ends Sunday 9 March
+TS = datetime(2024, 1, 1)
+
+ORGS = [
+    (100, "North", "LocalEducationAgency", None, None, TS),
+    (101, "Oak", "School", 100, [], TS),
+    (102, "Elm", "School", 100, [], TS),
+    (200, "South", "LocalEducationAgency", None, None, TS),
+    (201, "Ash", "School", 200, [], TS),
+]
+
+
+def posting(org, req, posted, removed, ts=TS):
+    return (org, req, 20, "Teacher", posted, removed, None, [], ts)
+
+
+POSTINGS = [
+    posting(101, "A", date(2024, 7, 28), None),                    # posted on a Sunday, still open
+    posting(101, "B", date(2024, 8, 5), date(2024, 8, 11)),        # removed on the Sunday it would count
+    posting(101, "C", date(2024, 8, 5), date(2024, 8, 12)),        # open at the end of one week
+    posting(102, "D", date(2024, 9, 1), date(2024, 8, 1)),         # removed before it was posted
+    posting(102, "E", None, None),                                 # never posted
+    posting(102, "F", date(2025, 3, 10), None),                    # posted after the last week end
+    posting(201, "G", date(2024, 12, 30), date(2025, 2, 3)),       # across the year end
+    posting(999, "H", date(2025, 1, 6), None),                     # organization unknown
+    # An older version of A, superseded by the row above.
+    posting(101, "A", date(2024, 7, 1), date(2024, 7, 2), ts=datetime(2023, 1, 1)),
+]
+
+LEA = {101: (100, "North"), 102: (100, "North"), 201: (200, "South"), 999: (None, None)}
+
+
+def brute_force():
+    current = {}
+    for p in POSTINGS:
+        key = (p[0], p[1])
+        if key not in current or p[8] > current[key][8]:
+            current[key] = p
+    last = AS_OF - timedelta(days=(AS_OF.isoweekday() % 7))
+    counts = {}
+    for p in current.values():
+        if p[4] is None:
+            continue
+        day = p[4]
+        while day <= last:
+            if day.isoweekday() == 7 and (p[5] is None or p[5] > day):
+                lea = LEA[p[0]]
+                counts[(lea, day)] = counts.get((lea, day), 0) + 1
+            day += timedelta(days=1)
+    out = set()
+    for lea in {k[0] for k in counts}:
+        weeks = sorted(d for (le, d) in counts if le == lea)
+        day = weeks[0]
+        while day <= last:
+            year = day.year - (1 if day.month < 8 else 0)
+            out.add((lea[0], lea[1], year, day, counts.get((lea, day), 0)))
+            day += timedelta(days=7)
+    return out
+
+
+def test_backlog_matches_day_by_day_count(spark, tmp_path):
+    folder = write_extract(spark, str(tmp_path / "extract"), edorg=ORGS, open_position=POSTINGS)
+    got = {tuple(r) for r in vacancy_reports.build_vacancy_backlog_by_week(
+        vacancy_reports.Context(spark, folder, AS_OF)).collect()}
+    want = brute_force()
+    assert got == want
+    north = sorted((r[3], r[4]) for r in want if r[0] == 100)
+    assert north[0] == (date(2024, 7, 28), 1)
+    assert (date(2024, 8, 11), 2) in north  # C is open at the end of that week, B is not
+    assert (date(2024, 8, 18), 1) in north
