@@ -102,7 +102,7 @@ def build_open_positions_as_of(ctx: Context, on_date: date | None = None) -> Dat
                     F.datediff(d, F.col("DatePosted")).alias("DaysOpen")))
 
 
-def build_vacancy_fill_match(ctx: Context, grace_days: int = 60) -> DataFrame:
+def _fill_matches(ctx: Context, grace_days: int) -> DataFrame:
     """Each filled posting matched to the first assignment that began at its organization and
     classification between posting and removal plus ``grace_days``.
 
@@ -147,7 +147,40 @@ def build_vacancy_fill_match(ctx: Context, grace_days: int = 60) -> DataFrame:
         "EducationOrganizationId", "RequisitionNumber", "DatePosted", "DatePostingRemoved",
         F.when(ok, F.col("__next.StaffUSI")).alias("StaffUSI"),
         F.when(ok, F.col("__next.BeginDate")).alias("BeginDate"),
-        F.when(ok, F.datediff("__next.BeginDate", "DatePosted")).alias("DaysToStart"))
+        F.when(ok, F.datediff("__next.BeginDate", "DatePosted")).alias("DaysToStart"),
+        "StaffClassificationDescriptorId")
+
+
+def build_vacancy_fill_match(ctx: Context, grace_days: int = 60) -> DataFrame:
+    """Each filled posting matched to the first assignment that began at its organization and
+    classification between posting and removal plus ``grace_days``."""
+    return _fill_matches(ctx, grace_days).drop("StaffClassificationDescriptorId")
+
+
+def build_hiring_lead_time(ctx: Context, grace_days: int = 60) -> DataFrame:
+    """Days from posting to the start of the filling assignment, per district, classification
+    and hiring year of the posting.
+
+    Built on the filled-posting matches: FilledPostings counts filled
+    postings, MatchedPostings those with a matching assignment start, and the
+    day statistics are over the matched ones. The median is exact; its
+    aggregation buffer holds one count per distinct day value, which the
+    calendar bounds, not one entry per posting.
+    """
+    s = ctx.settings
+    leas = ctx.org_dim.select("EducationOrganizationId", "LEAId", "District")
+    rows = (_fill_matches(ctx, grace_days)
+            .join(leas, "EducationOrganizationId", "left")
+            .join(codes(ctx.table("descriptor"), "CodeValue", "AssignmentType"),
+                  F.col("StaffClassificationDescriptorId") == F.col("DescriptorId"), "left")
+            .withColumn("SchoolYearStart", academic_year("DatePosted", s.hiring_year_month)))
+    return (rows.groupBy("LEAId", "District", "AssignmentType", "SchoolYearStart")
+            .agg(F.count(F.lit(1)).alias("FilledPostings"),
+                 F.count("DaysToStart").alias("MatchedPostings"),
+                 F.avg("DaysToStart").cast("double").alias("MeanDaysToStart"),
+                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY DaysToStart)").cast("int")
+                 .alias("MedianDaysToStart"),
+                 F.max("DaysToStart").cast("int").alias("MaxDaysToStart")))
 
 
 def _week_ending(d: Column | str) -> Column:
@@ -212,6 +245,7 @@ vacancy_duration_stats = _job(build_vacancy_duration_stats)
 approx_vacancy_duration_quantiles = _job(build_approx_vacancy_duration_quantiles)
 vacancy_fill_match = _job(build_vacancy_fill_match)
 vacancy_backlog_by_week = _job(build_vacancy_backlog_by_week)
+hiring_lead_time = _job(build_hiring_lead_time)
 
 
 def open_positions_as_of(spark: SparkSession, sf_dir: str, on_date: date | None = None) -> DataFrame:
