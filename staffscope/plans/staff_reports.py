@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffscope.functions.calendar import age_on
+from staffscope.functions.calendar import academic_year, age_on
 from staffscope.operators.dimensions import codes
 from staffscope.operators.retention import best_status_rank
 from staffscope.plans.context import Context
@@ -308,6 +308,33 @@ def build_retirement_wave_forecast(ctx: Context, horizon: int = 5) -> DataFrame:
                     "CurrentStaff", "Eligible"))
 
 
+def build_credential_expiry_by_district(ctx: Context, horizon: int = 5) -> DataFrame:
+    """Current staff of each district whose teaching credential expires in each of the next years.
+
+    Current staff are those with an assignment in the current school year (as
+    in the retirement forecast). A credential counts when it expires on or
+    after the as-of date and within the current school year or one of the
+    ``horizon`` that follow (July to June); it is counted in the school year
+    of its expiration date. Staff holds the distinct people per district,
+    credential type and year, Credentials their credential rows.
+    """
+    s = ctx.settings
+    y0 = ctx.current_school_year
+    current = _person_districts(ctx).where(F.col("SchoolYearStart") == y0).select("LEAId", "StaffUSI").distinct()
+    expiry_year = academic_year("ExpirationDate", s.school_year_month)
+    credentials = (ctx.distinct("staff_credential")
+                   .where((F.col("ExpirationDate") >= F.lit(ctx.as_of)) & (expiry_year <= y0 + horizon))
+                   .join(codes(ctx.table("descriptor"), "ShortDescription", "__type"),
+                         F.col("TeachingCredentialDescriptorId") == F.col("DescriptorId"), "left")
+                   .select("StaffUSI", F.coalesce("__type", F.lit(s.no_label)).alias("CredentialType"),
+                           expiry_year.alias("SchoolYearStart")))
+    return (current.join(credentials, "StaffUSI", "inner")
+            .groupBy("LEAId", "CredentialType", "SchoolYearStart")
+            .agg(F.countDistinct("StaffUSI").alias("Staff"), F.count(F.lit(1)).alias("Credentials"))
+            .select("LEAId", "CredentialType", F.col("SchoolYearStart").cast("int"),
+                    (F.col("SchoolYearStart") - y0).cast("int").alias("YearsAhead"), "Staff", "Credentials"))
+
+
 # Approximate ------------------------------------------------------------------
 
 def build_approx_distinct_staff_by_district_year(ctx: Context, rsd: float = 0.01) -> DataFrame:
@@ -461,6 +488,7 @@ cohort_survival = _job(build_cohort_survival)
 staff_tenure_spans = _job(build_staff_tenure_spans)
 staff_history = _job(build_staff_history)
 retirement_wave_forecast = _job(build_retirement_wave_forecast)
+credential_expiry_by_district = _job(build_credential_expiry_by_district)
 approx_distinct_staff_by_district_year = _job(build_approx_distinct_staff_by_district_year)
 approx_experience_quantiles = _job(build_approx_experience_quantiles)
 school_year_summary = _job(build_school_year_summary)
