@@ -1,10 +1,11 @@
 """Dimensions: organizations, code decoding and race labels.
 
-The code dictionary is a fixed list (tens of rows), so it is broadcast
-explicitly. The organization dimension grows with the data; its joins are
-left to Catalyst and adaptive execution, which broadcast it only when its
-measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and fall back
-to a shuffle join beyond that.
+No join here carries a broadcast hint. The code dictionary is a fixed list
+(tens of rows) and the organization dimension grows with the data; both are
+left to Catalyst and adaptive execution, which broadcast a side only when its
+size (from file statistics, then measured at run time) is under
+``spark.sql.autoBroadcastJoinThreshold`` and fall back to a shuffle join
+beyond that. The small dictionary is broadcast in practice, behind that check.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from staffscope.settings import DEFAULT, Settings
 
 
 def codes(descriptor: DataFrame, field: str = "CodeValue", alias: str = "Label") -> DataFrame:
-    """(DescriptorId, label) of the code dictionary, ready for a broadcast lookup.
+    """(DescriptorId, label) of the code dictionary, for a lookup join.
 
-    Descriptor ids are unique and the dictionary is a fixed list of codes, so
-    the broadcast side has a known small bound.
+    Descriptor ids are unique, so the lookup never multiplies rows. The
+    planner broadcasts it when its size is under the broadcast threshold.
     """
-    return F.broadcast(descriptor.select("DescriptorId", F.col(field).alias(alias)))
+    return descriptor.select("DescriptorId", F.col(field).alias(alias))
 
 
 def decode_descriptor(df: DataFrame, descriptor: DataFrame, id_col: str, out: str,

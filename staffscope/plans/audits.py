@@ -157,7 +157,7 @@ def build_descriptor_decode_audit(ctx: Context) -> DataFrame:
             .where(F.col("__id").isNotNull())
             .select("table_name", "column_name", F.col("__tag").alias("__family"),
                     F.col("__id").cast("bigint").alias("DescriptorId")))
-    namespaces = F.broadcast(ctx.table("descriptor").select("DescriptorId", "Namespace"))
+    namespaces = ctx.table("descriptor").select("DescriptorId", "Namespace")
     checked = uses.join(namespaces, "DescriptorId", "left")
     fits = F.col("Namespace").isNotNull() & F.col("Namespace").endswith(F.concat(F.col("__family"), F.lit("Descriptor")))
     return (checked.where(~fits)

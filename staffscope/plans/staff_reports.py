@@ -61,7 +61,7 @@ def build_staff_headcount_by_campus_year(ctx: Context) -> DataFrame:
     teacher_ids = (ctx.table("descriptor").where(F.col("CodeValue") == "Teacher")
                    .select(F.col("DescriptorId").alias("__tid")))
     rows = (build_staff_assignment_years(ctx)
-            .join(F.broadcast(teacher_ids), F.col("StaffClassificationDescriptorId") == F.col("__tid"), "left")
+            .join(teacher_ids, F.col("StaffClassificationDescriptorId") == F.col("__tid"), "left")
             .select("EducationOrganizationId", "SchoolYearStart", "StaffUSI",
                     F.col("__tid").isNotNull().alias("__teacher"))
             .groupBy("EducationOrganizationId", "SchoolYearStart", "StaffUSI")

@@ -123,7 +123,7 @@ def _fill_matches(ctx: Context, grace_days: int) -> DataFrame:
               .select(F.col("DescriptorId").alias("__fid")))
     postings = (ctx.current("open_position")
                 .where(F.col("DatePosted").isNotNull() & F.col("DatePostingRemoved").isNotNull())
-                .join(F.broadcast(filled), F.col("PostingResultDescriptorId") == F.col("__fid"), "inner")
+                .join(filled, F.col("PostingResultDescriptorId") == F.col("__fid"), "inner")
                 .select(*group, "RequisitionNumber", "DatePosted", "DatePostingRemoved"))
     posting_days = postings.select(*group, F.col("DatePosted").alias("__at")).distinct().select(
         *group, "__at", F.lit(1).alias("__kind"),
