@@ -94,15 +94,39 @@ def ingest_raw_extracts(spark: SparkSession, sf_dir: str, target: str | None = N
         curated_paths[table] = store.write(table, curated)
     ctx = Context(spark, sf_dir, extracts=ex)
     quarantine_path = store.write("quarantine", build_quarantine_invalid_rows(ctx))
-    quarantine = spark.read.parquet(quarantine_path)
-    invalid = {r["source_table"]: r["n"] for r in
-               quarantine.groupBy("source_table").agg(F.countDistinct("row_key").alias("n")).collect()}
-    rows = []
+    return _load_summary(spark, ex, curated_paths, spark.read.parquet(quarantine_path))
+
+
+SUMMARY_COLUMNS = ["rows_read", "rows_distinct", "rows_current", "rows_invalid"]
+
+
+def _load_summary(spark: SparkSession, ex: Extracts, curated_paths: dict[str, str],
+                  quarantine: DataFrame) -> DataFrame:
+    """One row per table: rows read, distinct rows, curated rows and invalid rows.
+
+    A lazy, distributed count: every table contributes tagged count rows to
+    one union summed per table. Raw rows are grouped once on all columns, so
+    the read and distinct counts come from one scan and one partially
+    aggregated shuffle per table.
+    """
+    def tagged(df: DataFrame, table, **values) -> DataFrame:
+        return df.select(table.alias("table_name"),
+                         *[(values[c] if c in values else F.lit(0)).cast("bigint").alias(c)
+                           for c in SUMMARY_COLUMNS])
+
+    parts = [tagged(spark.createDataFrame([(t,) for t in TABLES], "table_name string"), F.col("table_name"))]
     for table in TABLES:
         raw = ex.table(table)
-        rows.append((table, raw.count(), raw.distinct().count(),
-                     spark.read.parquet(curated_paths[table]).count(), int(invalid.get(table, 0))))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_read bigint, rows_distinct bigint, rows_current bigint, rows_invalid bigint")
+        copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+        parts.append(tagged(copies, F.lit(table), rows_read=F.col("__n"), rows_distinct=F.lit(1)))
+        parts.append(tagged(spark.read.parquet(curated_paths[table]), F.lit(table), rows_current=F.lit(1)))
+    invalid = quarantine.select("source_table", "row_key").distinct()
+    parts.append(tagged(invalid, F.col("source_table"), rows_invalid=F.lit(1)))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return (union.groupBy("table_name")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
+            .select("table_name", *SUMMARY_COLUMNS))
 
 

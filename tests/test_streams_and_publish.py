@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import data_root, sf_dir
 from helpers import rows_of_spark
 from staffscope.operators.versions import current_versions
-from staffscope.plans import publish, vacancy_reports
+from staffscope.plans import audits, publish, vacancy_reports
+from staffscope.sources.schemas import NATURAL_KEYS
 from staffscope.sources.store import TableStore
 from staffscope.streaming import changes
 
@@ -71,15 +73,22 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
     assert store.read("t").count() == 3
 
 
-def test_ingest_counts(spark, tmp_path):
-    folder = sf_dir("0.001")
+@pytest.mark.parametrize("folder", [sf_dir("0.001"), os.path.join(data_root(), "odd")], ids=os.path.basename)
+def test_ingest_counts(spark, tmp_path, folder):
     summary = {r["table_name"]: r for r in publish.ingest_raw_extracts(spark, folder, target=str(tmp_path)).collect()}
-    raw = spark.read.parquet(f"{folder}/staff_assignment.parquet")
-    row = summary["staff_assignment"]
-    assert row["rows_read"] == raw.count()
-    assert row["rows_distinct"] == raw.distinct().count()
-    assert row["rows_current"] == current_versions(raw, "staff_assignment").count()
     assert len(summary) == 12
+    invalid = {}
+    for r in audits.quarantine_invalid_rows(spark, folder).select("source_table", "row_key").distinct().collect():
+        invalid[r["source_table"]] = invalid.get(r["source_table"], 0) + 1
+    for table, row in summary.items():
+        raw = spark.read.parquet(f"{folder}/{table}.parquet")
+        assert row["rows_read"] == raw.count(), table
+        assert row["rows_distinct"] == raw.distinct().count(), table
+        if table in NATURAL_KEYS:
+            assert row["rows_current"] == current_versions(raw, table).count(), table
+        else:
+            assert row["rows_current"] == raw.distinct().count(), table
+        assert row["rows_invalid"] == invalid.get(table, 0), table
 
 
 def test_snapshot_views_answer_sql(spark):
