@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.operators.dimensions import codes
+from staffscope.operators.retention import next_year_places
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import ENROLLMENT_KEY, build_student_enrollment_years
 from staffscope.plans.snapshots import build_population_demographics
@@ -75,6 +76,40 @@ def build_approx_student_headcount_by_campus(ctx: Context, rsd: float = 0.01) ->
             .agg(F.approx_count_distinct("StudentUSI", rsd).alias("ApproxStudents")))
 
 
+def build_student_retention_by_school(ctx: Context) -> DataFrame:
+    """Per school and school year, where its students are enrolled the following school year.
+
+    Each student counts once per school and year, by the best place found the
+    next year: enrolled at the same school, at another school of the same
+    district, in another district, or not enrolled. Schools and districts are
+    compared by id; a school's district is its parent, or itself when it has
+    none. Years up to the one before the current school year are reported,
+    since the current year has no following year yet. The next-year places
+    are one grouped set per (student, year), bounded by the schools a student
+    attends in a year, left-joined back; no rows are paired.
+    """
+    leas = ctx.org_dim.select(F.col("EducationOrganizationId").alias("SchoolId"), "LEAId")
+    rows = (build_student_enrollment_years(ctx).select("StudentUSI", "SchoolId", "SchoolYearStart").distinct()
+            .join(leas, "SchoolId", "left"))
+    places = next_year_places(rows, "StudentUSI", "SchoolYearStart", "SchoolId", "LEAId")
+    current_year = ctx.current_school_year
+    ranked = (rows.where(F.col("SchoolYearStart") < current_year)
+              .join(places, ["StudentUSI", "SchoolYearStart"], "left")
+              .select("SchoolId", "SchoolYearStart",
+                      F.when(F.coalesce(F.array_contains("__next_campuses", F.col("SchoolId")), F.lit(False)), 0)
+                      .when(F.coalesce(F.array_contains("__next_districts", F.col("LEAId")), F.lit(False)), 1)
+                      .when(F.col("__next_rows").isNotNull(), 2)
+                      .otherwise(3).alias("__rank")))
+    r = F.col("__rank")
+    return (ranked.groupBy("SchoolId", "SchoolYearStart")
+            .agg(F.count(F.lit(1)).alias("Students"),
+                 F.count(F.when(r == 0, True)).alias("SameSchool"),
+                 F.count(F.when(r == 1, True)).alias("SameDistrict"),
+                 F.count(F.when(r == 2, True)).alias("OtherDistrict"),
+                 F.count(F.when(r == 3, True)).alias("NotEnrolled"))
+            .withColumn("ReturnRate", (F.col("SameSchool") / F.col("Students")).cast("double")))
+
+
 def _job(builder):
     def job(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> DataFrame:
         return builder(Context(spark, sf_dir, as_of))
@@ -89,3 +124,4 @@ enrollment_by_entry_grade = _job(build_enrollment_by_entry_grade)
 student_mobility = _job(build_student_mobility)
 demographics_counts_by_campus = _job(build_demographics_counts_by_campus)
 approx_student_headcount_by_campus = _job(build_approx_student_headcount_by_campus)
+student_retention_by_school = _job(build_student_retention_by_school)
