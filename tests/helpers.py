@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import importlib
 import os
 from collections import Counter
 
@@ -60,3 +61,16 @@ def assert_same(df, folder: str, sql: str, limit: int = 5):
         raise AssertionError(
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
             f"only in spark: {extra}\nonly in sql: {missing}")
+
+
+JOB_MODULES = ["expansions", "snapshots", "current", "lookups", "staff_reports", "student_reports",
+               "vacancy_reports", "point_in_time", "audits"]
+
+
+def job(name: str):
+    """The job function called ``name`` from the library's plan modules."""
+    for module in JOB_MODULES:
+        mod = importlib.import_module(f"staffscope.plans.{module}")
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)

@@ -12,9 +12,9 @@ from collections import Counter
 import pytest
 
 from conftest import sf_dir
+from helpers import job
 from staffscope.plans import audits, point_in_time, snapshots, staff_reports
 from staffscope.plans.reference_sql import available
-from test_reference_sql import job
 
 SNAPSHOTS = [snapshots.staff_years, snapshots.student_years, snapshots.vacancy_months,
              snapshots.population_demographics, staff_reports.district_scorecard]

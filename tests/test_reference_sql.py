@@ -1,25 +1,13 @@
 """Every job with reference SQL returns exactly the rows DuckDB computes from it."""
 
-import importlib
 import os
 
 import pytest
 
 from conftest import data_root, sf_dir
-from helpers import assert_same
+from helpers import assert_same, job
 from staffscope.plans.reference_sql import available, reference_sql
 
-MODULES = ["expansions", "snapshots", "current", "lookups", "staff_reports", "student_reports",
-           "vacancy_reports", "point_in_time", "audits"]
-
-
-def job(name):
-    for module in MODULES:
-        mod = importlib.import_module(f"staffscope.plans.{module}")
-        if hasattr(mod, name):
-            return getattr(mod, name)
-    raise LookupError(name)
-
 
 def folders():
     out = [sf_dir("0.01")]
