@@ -3,10 +3,12 @@
 import itertools
 import os
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 
 from conftest import data_root, sf_dir
+from extract_builder import write_extract
 from staffscope.functions.text import normalize_name, normalize_text
 from staffscope.operators.graph import connected_components
 from staffscope.plans import audits
@@ -88,3 +90,25 @@ def test_identity_clusters_brute_force(spark, folder):
     want = {(v, c, sizes[c]) for v, c in comp.items() if sizes[c] >= 2}
     got = {tuple(r) for r in audits.staff_identity_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_one_large_name_group(spark, tmp_path):
+    """A third of the staff share one name and birth date (spelled several ways);
+    two of the others are chained to it through a shared credential."""
+    ts = datetime(2020, 1, 1)
+    spellings = ["Ana Lima", "  ANA   LIMA ", "ana lima"]
+    staff = []
+    for i in range(1, 301):
+        first, last = (spellings[i % 3].split() if i <= 100 else (f"P{i}", f"Q{i}"))
+        birth = date(1980, 1, 1) if i <= 100 else date(1970, 1, 1 + i % 28)
+        staff.append((i, f"S{i}", first, None, last, birth, None, ts))
+    # Made-up credential identifiers: 150 shares one with 7, 151 shares one with 150.
+    creds = [(7, "X1", None, date(2020, 1, 1), None), (150, "X1", None, date(2020, 1, 1), None),
+             (150, "X2", None, date(2020, 1, 1), None), (151, "X2", None, date(2020, 1, 1), None)]
+    folder = write_extract(spark, str(tmp_path / "extract"), staff=staff, staff_credential=creds)
+    pairs = audits.staff_duplicate_candidates(spark, folder)
+    assert pairs.count() == 100 * 99 // 2
+    clusters = {r["StaffUSI"]: (r["ClusterId"], r["ClusterSize"])
+                for r in audits.staff_identity_clusters(spark, folder).collect()}
+    assert set(clusters) == set(range(1, 101)) | {150, 151}
+    assert set(clusters.values()) == {(1, 102)}
