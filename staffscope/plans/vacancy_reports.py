@@ -183,6 +183,37 @@ def build_hiring_lead_time(ctx: Context, grace_days: int = 60) -> DataFrame:
                  F.max("DaysToStart").cast("int").alias("MaxDaysToStart")))
 
 
+def build_vacancy_fill_rate_by_subject(ctx: Context) -> DataFrame:
+    """Per academic subject and hiring year: postings, how many ended filled, and their days open.
+
+    Postings with a posting date count in the hiring year (August to July)
+    they were posted in, once under each distinct subject they list ('None'
+    when they list none or only unknown codes). Filled postings are those
+    whose result code is 'Filled'; their days open run from posting to
+    removal, where the removal is recorded and not before the posting.
+    """
+    s = ctx.settings
+    desc = ctx.table("descriptor")
+    result = codes(desc, "CodeValue", "__result").withColumnRenamed("DescriptorId", "__rid")
+    postings = (ctx.current("open_position").where(F.col("DatePosted").isNotNull())
+                .join(result, F.col("PostingResultDescriptorId") == F.col("__rid"), "left")
+                .select(*POSTING_KEY, "DatePosted", "DatePostingRemoved",
+                        F.coalesce(F.col("__result") == "Filled", F.lit(False)).alias("__filled"),
+                        F.explode_outer(F.array_distinct("AcademicSubjectDescriptorIds")).alias("__sid")))
+    rows = (postings.join(codes(desc, "CodeValue", "__subject"), F.col("__sid") == F.col("DescriptorId"), "left")
+            .select(*POSTING_KEY, "DatePosted", "DatePostingRemoved", "__filled",
+                    F.coalesce("__subject", F.lit(s.no_label)).alias("Subject"))
+            .distinct())
+    days = F.when(F.col("__filled") & (F.col("DatePostingRemoved") >= F.col("DatePosted")),
+                  F.datediff("DatePostingRemoved", "DatePosted"))
+    return (rows.groupBy("Subject", academic_year("DatePosted", s.hiring_year_month).alias("SchoolYearStart"))
+            .agg(F.count(F.lit(1)).alias("Postings"),
+                 F.count(F.when(F.col("__filled"), True)).alias("Filled"),
+                 F.avg(days).cast("double").alias("MeanDaysOpenFilled"))
+            .withColumn("FillRate", (F.col("Filled") / F.col("Postings")).cast("double"))
+            .select("Subject", "SchoolYearStart", "Postings", "Filled", "FillRate", "MeanDaysOpenFilled"))
+
+
 def _week_ending(d: Column | str) -> Column:
     """The Sunday on or after ``d``: the end of the Monday-to-Sunday week holding ``d``."""
     return F.next_day(F.date_sub(d if isinstance(d, Column) else F.col(d), 1), "Sun")
@@ -246,6 +277,7 @@ approx_vacancy_duration_quantiles = _job(build_approx_vacancy_duration_quantiles
 vacancy_fill_match = _job(build_vacancy_fill_match)
 vacancy_backlog_by_week = _job(build_vacancy_backlog_by_week)
 hiring_lead_time = _job(build_hiring_lead_time)
+vacancy_fill_rate_by_subject = _job(build_vacancy_fill_rate_by_subject)
 
 
 def open_positions_as_of(spark: SparkSession, sf_dir: str, on_date: date | None = None) -> DataFrame:
