@@ -1,4 +1,5 @@
-"""Weekly vacancy backlog against a day-by-day count of open postings.
+"""Weekly vacancy backlog against a day-by-day count of open postings, and fill rates
+by subject on hand-worked postings.
 
 All organizations and postings below are made up for the test.
 """
@@ -78,3 +79,34 @@ def test_backlog_matches_day_by_day_count(spark, tmp_path):
     assert north[0] == (date(2024, 7, 28), 1)
     assert (date(2024, 8, 11), 2) in north  # C is open at the end of that week, B is not
     assert (date(2024, 8, 18), 1) in north
+
+
+def test_fill_rate_by_subject(spark, tmp_path):
+    descriptors = [
+        (30, "uri://x/AcademicSubjectDescriptor", "Mathematics", "Mathematics", "Mathematics"),
+        (31, "uri://x/AcademicSubjectDescriptor", "Science", "Science", "Science"),
+        (50, "uri://x/PostingResultDescriptor", "Filled", "Filled", "Filled"),
+        (51, "uri://x/PostingResultDescriptor", "Cancelled", "Cancelled", "Cancelled"),
+    ]
+
+    def post(req, posted, removed, result, subjects):
+        return (101, req, 20, "Teacher", posted, removed, result, subjects, TS)
+
+    postings = [
+        post("A", date(2024, 8, 5), date(2024, 8, 15), 50, [30, 31]),   # filled in 10 days, two subjects
+        post("B", date(2024, 9, 1), date(2024, 9, 21), 50, [30, 30]),   # subject listed twice, 20 days
+        post("C", date(2024, 9, 1), None, None, [30]),                  # still open
+        post("D", date(2024, 10, 1), date(2024, 9, 1), 50, [30]),       # filled, removal before posting
+        post("E", date(2025, 7, 31), date(2025, 8, 10), 51, []),        # cancelled, no subject
+        post("F", None, None, 50, [31]),                                # never posted
+        post("G", date(2024, 8, 1), date(2024, 8, 2), 50, [99]),        # unknown subject code
+    ]
+    folder = write_extract(spark, str(tmp_path / "extract"), descriptor=descriptors, edorg=ORGS,
+                           open_position=postings)
+    got = {tuple(r) for r in vacancy_reports.build_vacancy_fill_rate_by_subject(
+        vacancy_reports.Context(spark, folder, AS_OF)).collect()}
+    assert got == {
+        ("Mathematics", 2024, 4, 3, 0.75, 15.0),
+        ("Science", 2024, 1, 1, 1.0, 10.0),
+        ("None", 2024, 2, 1, 0.5, 1.0),
+    }
