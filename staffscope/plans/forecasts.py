@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.calendar import academic_month_number, academic_year, age_on
 from staffscope.operators.dimensions import codes
 from staffscope.plans.context import Context
-from staffscope.plans.expansions import build_staff_assignment_years, build_student_enrollment_years
+from staffscope.plans.expansions import build_student_enrollment_years
 from staffscope.plans.staff_reports import say_with_org
 
 

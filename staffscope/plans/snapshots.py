@@ -40,7 +40,6 @@ from staffscope.operators.retention import retention_status
 from staffscope.operators.sets import distinct_roster, project_tagged, union_populations
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import (
-    POSTING_KEY,
     expand_posting_months,
     staff_year_bounds,
     student_year_bounds,
