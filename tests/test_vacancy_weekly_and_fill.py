@@ -1,5 +1,5 @@
 """Weekly vacancy backlog against a day-by-day count of open postings, and fill rates
-by subject on hand-worked postings.
+by subject, filled-posting matches and hiring lead times on hand-worked postings.
 
 All organizations and postings below are made up for the test.
 """
@@ -110,3 +110,40 @@ def test_fill_rate_by_subject(spark, tmp_path):
         ("Science", 2024, 1, 1, 1.0, 10.0),
         ("None", 2024, 2, 1, 0.5, 1.0),
     }
+
+
+def test_fill_matches_and_lead_times(spark, tmp_path):
+    descriptors = [
+        (20, "uri://x/StaffClassificationDescriptor", "Teacher", "Teacher", "Teacher"),
+        (21, "uri://x/StaffClassificationDescriptor", "Aide", "Aide", "Aide"),
+        (50, "uri://x/PostingResultDescriptor", "Filled", "Filled", "Filled"),
+    ]
+
+    def post(req, cls, posted, removed, result=50):
+        return (101, req, cls, "Teacher", posted, removed, result, [], TS)
+
+    def start(staff, cls, begin):
+        return (staff, 101, cls, begin, None, "Teacher", TS)
+
+    postings = [
+        post("A", 20, date(2024, 8, 1), date(2024, 8, 20)),    # two starts on 8 Aug; smaller id wins
+        post("B", 20, date(2024, 10, 1), date(2024, 10, 5)),   # first start 60 days after removal
+        post("C", 20, date(2025, 1, 1), date(2025, 1, 5)),     # first start 61 days after removal
+        post("D", 21, date(2024, 8, 1), date(2024, 8, 20)),    # aide posting, aide start
+        post("E", 20, date(2024, 8, 1), date(2024, 8, 20), result=None),  # not filled
+    ]
+    assignments = [
+        start(7, 20, date(2024, 7, 30)),    # before every posting
+        start(9, 20, date(2024, 8, 8)), start(8, 20, date(2024, 8, 8)),
+        start(10, 20, date(2024, 12, 4)),   # for B: 60 days after 5 Oct
+        start(11, 20, date(2025, 3, 7)),    # for C: 61 days after 5 Jan
+        start(12, 21, date(2024, 9, 1)),
+    ]
+    folder = write_extract(spark, str(tmp_path / "extract"), descriptor=descriptors, edorg=ORGS,
+                           open_position=postings, staff_assignment=assignments)
+    ctx = vacancy_reports.Context(spark, folder, AS_OF)
+    matches = {r["RequisitionNumber"]: (r["StaffUSI"], r["DaysToStart"])
+               for r in vacancy_reports.build_vacancy_fill_match(ctx).collect()}
+    assert matches == {"A": (8, 7), "B": (10, 64), "C": (None, None), "D": (12, 31)}
+    lead = {r["AssignmentType"]: tuple(r)[4:] for r in vacancy_reports.build_hiring_lead_time(ctx).collect()}
+    assert lead == {"Teacher": (3, 2, 35.5, 7, 64), "Aide": (1, 1, 31.0, 31, 31)}
