@@ -3,9 +3,8 @@
 Each vertex starts labelled with its own id. A round takes, for every vertex,
 the smallest label among itself and its neighbours, then jumps each label to
 its own label (pointer jumping), which shortens long chains quickly. Rounds
-repeat until no label changes. Lineage is cut every few rounds with
-``checkpoint()`` into the cluster's shared checkpoint folder, so a lost
-executor recomputes at most a few rounds.
+repeat until no label changes. Each round's labels are written to the shared
+folder, so a lost executor never sends the work back more than one round.
 """
 
 from __future__ import annotations
@@ -13,34 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffscope.sources.scratch import stored
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex on an edge; component is the smallest vertex id."""
-    spark = edges.sparkSession
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    if not spark.sparkContext.getCheckpointDir():
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-    both = both.checkpoint() if spark.sparkContext.getCheckpointDir() else both.cache()
-    labels = both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
-    for round_no in range(1, max_rounds + 1):
+    both = stored(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    labels = stored(both.groupBy(F.col("a").alias("vertex"))
+                    .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    while True:
         via_neighbours = (both.join(labels.withColumnRenamed("vertex", "b"), "b")
-                          .select(F.col("a").alias("vertex"), "component"))
-        best = (labels.unionByName(via_neighbours).groupBy("vertex")
-                .agg(F.min("component").alias("component")))
-        parent = best.select(F.col("vertex").alias("component"), F.col("component").alias("__up"))
-        jumped = (best.join(parent, "component", "left")
-                  .select("vertex", F.least("component", F.coalesce("__up", "component")).alias("component")))
-        if round_no % checkpoint_every == 0 and spark.sparkContext.getCheckpointDir():
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("component", "__old"), "vertex")
-                   .where(F.col("component") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+                          .select(F.col("a").alias("vertex"), "component", F.lit(None).cast("long").alias("was")))
+        best = (labels.withColumn("was", F.col("component")).unionByName(via_neighbours).groupBy("vertex")
+                .agg(F.min("component").alias("component"), F.max("was").alias("was")))
+        parent = labels.select(F.col("vertex").alias("component"), F.col("component").alias("up"))
+        labels = stored(best.join(parent, "component", "left").select(
+            "vertex", F.least("component", F.coalesce("up", "component")).alias("component"), "was"), "labels")
+        changed = labels.where(F.col("component") != F.col("was")).limit(1).count()
+        labels = labels.drop("was")
+        if not changed:
+            return labels
