@@ -83,6 +83,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     count in group_size. Other columns of ``docs`` play no part.
     """
     rows = stored(chunk_recipes(docs), "recipes")
-    groups = rows.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = stored(rows.groupBy("recipe").agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies"))
+                    .where("copies > 1"), "copied-recipes")
+    keep_id = F.when(F.col("copies") > 1, F.col("last")).otherwise(F.col("doc_id"))
+    return rows.join(groups, "recipe", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
