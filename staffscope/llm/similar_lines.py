@@ -30,7 +30,7 @@ _LINE_BYTES = EXACT_BYTES.copy()
 _LINE_BYTES[10] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-PROBE_SCHEMA = "key bigint, line bigint, sketch bigint, owner boolean"
+PROBE_SCHEMA = "key bigint, line bigint, owner boolean"
 
 
 def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +77,16 @@ def _column_lines(batch: pa.RecordBatch):
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        _, offsets, begins, _, names = _column_lines(batch)
+        data, offsets, begins, ends, names = _column_lines(batch)
+        marks = sketch(data, begins, ends).view(np.int64) if len(begins) else names
         row = np.searchsorted(offsets, begins, side="right") - 1
         number = np.arange(len(begins)) - np.searchsorted(begins, offsets[row])
         empty = np.flatnonzero(offsets[:-1] == offsets[1:])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(np.concatenate([row, empty]))),
              pa.array(np.concatenate([number, np.full(len(empty), -1)]).astype(np.int32)),
-             pa.array(np.concatenate([names, np.zeros(len(empty), np.int64)]))], names=["doc_id", "number", "line"])
+             *(pa.array(np.concatenate([c, np.zeros(len(empty), np.int64)])) for c in (names, marks))],
+            names=["doc_id", "number", "line", "sketch"])
 
 
 def _lookups(edits: int, least_bytes: int):
@@ -102,13 +104,12 @@ def _lookups(edits: int, least_bytes: int):
             sums = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), _BASE)]))
             sums = np.concatenate([[np.uint64(0)], np.cumsum(EXACT_BYTES[data] * sums[:-1])])
             to_start = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), _INVERSE)]))
-            marks = sketch(data, begins, ends).view(np.int64)
             for number, width, other, place, own in probes(ends - begins, edits):
                 low = begins + place
                 text = mix((sums[low + width] - sums[low]) * to_start[low])
                 keys = mix(text + (other * (edits + 1) + number).astype(np.uint64) * _BASE)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(names), pa.array(marks), pa.array(np.full(len(names), own))],
-                                                 names=["key", "line", "sketch", "owner"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(names), pa.array(np.full(len(names), own))],
+                                                 names=["key", "line", "owner"])
     return lookups
 
 
@@ -172,11 +173,14 @@ def similar_lines(docs: DataFrame, edits: int = 2, least_bytes: int = 24) -> Dat
     Rows without a doc_id take no part, and rows that repeat one are one document.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    occurrences = stored(rows.mapInArrow(_occurrences, "doc_id bigint, number int, line bigint"), "line-places")
+    occurrences = stored(rows.mapInArrow(_occurrences, "doc_id bigint, number int, line bigint, sketch bigint"), "line-places")
     lookups = rows.mapInArrow(_lookups(edits, least_bytes), PROBE_SCHEMA)
     busy = (lookups.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.max("owner").alias("owned"))
             .where("low < high and owned").select("key"))
-    met = stored(lookups.join(busy, "key").groupBy("key", "line", "sketch").agg(F.max("owner").alias("owner")), "line-lookups")
+    met = stored(lookups.join(busy, "key").groupBy("key", "line").agg(F.max("owner").alias("owner")), "line-lookups")
+    sketches = (occurrences.join(met.select("line").distinct(), "line", "left_semi").where("number >= 0")
+                .groupBy("line").agg(F.min("sketch").alias("sketch")))
+    met = stored(met.join(sketches, "line"), "line-sketches")
     differing = F.col("sketch").bitwiseXOR(F.col("other_sketch"))
     pairs = (met.where("owner").select("key", "line", "sketch")
              .join(met.select("key", F.col("line").alias("other"), F.col("sketch").alias("other_sketch")), "key")
