@@ -199,7 +199,10 @@ def similar_lines(docs: DataFrame, edits: int = 2, least_bytes: int = 24) -> Dat
     classes = connected_components(links, "a", "b").toDF("line", "class")
 
     known = occurrences.join(classes, "line", "left").select("doc_id", "number", F.coalesce("class", "line").alias("class"))
-    first = (known.where("number >= 0").groupBy("class").agg(F.min(F.struct("doc_id", "number")).alias("first")))
+    # Stored, so that the places of a very common line can be dealt to several tasks.
+    first = stored(known.where("number >= 0").groupBy("class")
+                   .agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("places"))
+                   .where("places > 1").select("class", "first"), "first-lines")
     repeated = F.when((F.col("number") >= 0) & (F.struct("doc_id", "number") != F.col("first")), F.col("number"))
     return (known.join(first, "class", "left").groupBy("doc_id")
             .agg((F.max("number") + 1).alias("n_lines"), F.sort_array(F.collect_set(repeated)).alias("repeated_lines")))
