@@ -73,9 +73,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())],
-            names=["doc_id", "shingles"])
+        sets = list(shingle_sets(batch.column("text")))
+        offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        shingles = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles))],
+                                         names=["doc_id", "shingles"])
 
 
 def candidate_pairs(vertices: DataFrame) -> DataFrame:
@@ -104,18 +106,6 @@ def _plausible(percent: int):
     return keep
 
 
-def _confirmed(percent: int):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            near = []
-            for one, two in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two)]))
-                common = int((both[1:] == both[:-1]).sum())
-                near.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-    return keep
-
-
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """For every row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -140,10 +130,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = stored(pairs.mapInArrow(_plausible(percent), "a bigint, b bigint"), "near-candidates")
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
-    sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary")
+    sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles array<bigint>")
     sets = stored(sets.dropDuplicates(["doc_id"]), "near-sets")
+    # Compared row by row in the JVM: batches of pairs of long documents' sets would fill a Python worker.
     links = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-             .mapInArrow(_confirmed(percent), "a bigint, b bigint"))
+             .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
+             .where(F.col("common") * 100 >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b"))
     components = connected_components(links, "a", "b").withColumnRenamed("component", "joined")
 
     found = smallest.join(components, "vertex", "left").select("set_id", F.coalesce("joined", "vertex").alias("joined"))
