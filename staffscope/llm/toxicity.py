@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from staffscope.llm.tasks import slices
 from staffscope.llm.word_hashing import WORD_BYTES, hash_segments, text_bytes, word_starts
@@ -224,31 +223,29 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 7_000) -> Toxicity
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.float32))
 
 
-def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(row, score, predicted): each whole row of ``docs`` as a struct, with its score."""
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"))
-    schema = StructType([packed.schema["row"], StructField("score", DoubleType()), StructField("predicted", IntegerType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
-            scores = model.scores(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
-                                             names=["row", "score", "predicted"])
-
-    return packed.mapInArrow(score, schema)
-
-
 def toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 7_000) -> DataFrame:
     """For every row of ``docs``: doc_id, held_out, score, predicted.
 
     Null and empty texts get the score of a text without words. Rows that repeat
     a text get the same score. Without any labelled row every text scores alike.
     """
-    scored = with_scores(docs.select("doc_id", "text"), fit(docs, labels, most_texts))
-    held_out = F.coalesce(is_held_out(F.col("row.doc_id")), F.lit(False)).cast(BooleanType())
-    return scored.select("row.doc_id", held_out.alias("held_out"), "score", "predicted")
+    model = fit(docs, labels, most_texts)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(batch.column("text")))], names=["doc_id", "score"])
+
+    held_out = F.coalesce(is_held_out(F.col("doc_id")), F.lit(False))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id bigint, score double")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, most_texts: int = 7_000) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns."""
-    return with_scores(docs, fit(docs, labels, most_texts)).where("predicted = 0").select("row.*")
+    model = fit(docs, labels, most_texts)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            yield batch.filter(pa.array(model.scores(batch.column("text")) < THRESHOLD))
+
+    return docs.mapInArrow(clean, docs.schema)
