@@ -67,7 +67,3 @@ def yyyymmdd(d: Column | str) -> Column:
 def age_on(birth: Column | str, on: Column | str) -> Column:
     """Completed years between ``birth`` and ``on``."""
     return ((yyyymmdd(on) - yyyymmdd(birth)) / 10000).cast("int")
-
-
-def first_of_july(y: Column | str) -> Column:
-    return F.make_date(_col(y), F.lit(7), F.lit(1))

@@ -13,22 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def year_offsets(spark, n: int):
-    """Offsets 0..n as a one-column DataFrame (``YearOffset``), for SQL users who join
-    intervals to a year calendar instead of exploding a sequence."""
-    return spark.range(n + 1).selectExpr("CAST(id AS INT) AS YearOffset")
-
-
-def academic_months(spark, start_month: int = 8):
-    """The twelve academic months: ``SessionOrder`` 1..12, calendar ``MonthOrder`` and
-    ``SessionName``, starting in ``start_month``."""
-    from staffscope.functions.calendar import calendar_month_of, month_name
-
-    return (spark.range(1, 13).selectExpr("CAST(id AS INT) AS SessionOrder")
-            .withColumn("MonthOrder", calendar_month_of("SessionOrder", start_month))
-            .withColumn("SessionName", month_name("MonthOrder")))
-
-
 def expand_range(df: DataFrame, lo: Column, hi: Column, name: str) -> DataFrame:
     """One row per integer ``name`` from ``lo`` to ``hi``; none when lo > hi or either is NULL."""
     return df.where(lo <= hi).withColumn(name, F.explode(F.sequence(lo.cast("int"), hi.cast("int"))))

@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def period_overlap_filter(df: DataFrame, start: str, end: str, year: str) -> DataFrame:
-    """Rows whose interval touches 1 July of ``year`` to 30 June of ``year + 1``, both inclusive.
-
-    A NULL end is open. Rows produced by the year expansion always pass; the
-    filter guards intervals built any other way.
-    """
-    y = F.col(year)
-    return df.where((F.col(end).isNull() | (F.make_date(y, F.lit(7), F.lit(1)) <= F.col(end)))
-                    & (F.make_date(y + 1, F.lit(6), F.lit(30)) >= F.col(start)))
-
-
-def lookback_filter(df: DataFrame, year: str, as_of, years: int = 10) -> DataFrame:
-    """Rows whose school year is later than year(as_of) - ``years`` (no upper bound)."""
-    return df.where(F.col(year) > F.lit(as_of.year - years))
-
-
 def active_enrollment_filter(df: DataFrame, exit_col: str = "ExitWithdrawDate") -> DataFrame:
     """Enrollments with no exit date."""
     return df.where(F.col(exit_col).isNull())

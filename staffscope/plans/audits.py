@@ -22,6 +22,7 @@ from staffscope.operators.versions import version_history
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import ASSIGNMENT_KEY, ENROLLMENT_KEY, POSTING_KEY
 from staffscope.sources.schemas import FACT_TABLES
+from staffscope.sources.views import publish_table
 
 # Columns holding person, organization and code ids, with the id set they must point into.
 REFERENCE_CHECKS = [
@@ -311,7 +312,16 @@ def _job(builder):
     return job
 
 
-quarantine_invalid_rows = _job(build_quarantine_invalid_rows)
+def quarantine_invalid_rows(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Current fact rows breaking a validity rule, written as table quarantine_invalid_rows."""
+    return publish_table(build_quarantine_invalid_rows(Context(spark, sf_dir)), "quarantine_invalid_rows", sf_dir, target)
+
+
+def assignment_change_history(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Every assignment version with the span during which it was current, written as table assignment_change_history."""
+    return publish_table(build_assignment_change_history(Context(spark, sf_dir)), "assignment_change_history", sf_dir, target)
+
+
 referential_integrity_report = _job(build_referential_integrity_report)
 descriptor_decode_audit = _job(build_descriptor_decode_audit)
 overlapping_assignments = _job(build_overlapping_assignments)
@@ -319,5 +329,4 @@ repeated_assignment_starts = _job(build_repeated_assignment_starts)
 staff_duplicate_candidates = _job(build_staff_duplicate_candidates)
 staff_identity_clusters = _job(build_staff_identity_clusters)
 late_change_audit = _job(build_late_change_audit)
-assignment_change_history = _job(build_assignment_change_history)
 enrollment_spans_merged = _job(build_enrollment_spans_merged)

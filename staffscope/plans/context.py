@@ -8,6 +8,7 @@ fragments and Spark can reuse their exchanges.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -32,6 +33,12 @@ class Context:
     def as_of(self) -> date:
         return self.ex.resolve_as_of(self._as_of)
 
+    @cached_property
+    def whole_history(self) -> Context:
+        """The same run without the snapshots' lookback and caps on years, for forecasts."""
+        every = replace(self.settings, staff_max_offset=9_999, student_max_offset=9_999, lookback_years=9_999)
+        return Context(self.spark, "", self.as_of, every, self.ex)
+
     @property
     def min_year(self) -> int:
         """Earliest school year kept by the lookback (years > year(as_of) - lookback)."""

@@ -29,9 +29,6 @@ def merge_into(store: TableStore, table: str, incoming: DataFrame) -> DataFrame:
 
 def _upsert(spark: SparkSession, sf_dir: str, table: str, target: str | None) -> DataFrame:
     incoming = Extracts(spark, sf_dir).table(table)
-    if target is None and not spark.conf.get("spark.checkpoint.dir", None):
-        # No shared folder to persist into: return the merge without storing it.
-        return merge_versions(None, incoming, table)
     store = TableStore(spark, target or default_store_root(spark, sf_dir, "current"))
     return merge_into(store, table, incoming)
 

@@ -32,6 +32,7 @@ from staffscope.operators.dimensions import codes
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import build_student_enrollment_years
 from staffscope.plans.staff_reports import say_with_org
+from staffscope.sources.scratch import stored
 
 
 # Enrollment forecast -------------------------------------------------------------
@@ -43,7 +44,7 @@ def build_enrollment_forecast(ctx: Context) -> DataFrame:
     out. A school with one year of history is forecast flat.
     """
     y0 = ctx.current_school_year
-    history = (build_student_enrollment_years(ctx).where(F.col("SchoolYearStart") <= y0)
+    history = (build_student_enrollment_years(ctx.whole_history).where(F.col("SchoolYearStart") <= y0)
                .select("SchoolId", "SchoolYearStart", "StudentUSI").distinct()
                .groupBy("SchoolId", "SchoolYearStart").agg(F.count(F.lit(1)).cast("double").alias("y"))
                .withColumn("x", (F.col("SchoolYearStart") - y0).cast("double")))
@@ -63,19 +64,21 @@ def build_enrollment_forecast(ctx: Context) -> DataFrame:
 
 # Staff flow projection ---------------------------------------------------------
 
-def build_staff_flow_projection(ctx: Context, horizon: int = 5, history_years: int = 5) -> DataFrame:
+def build_staff_flow_projection(ctx: Context, horizon: int = 5) -> DataFrame:
     """District staff counts projected ``horizon`` years ahead from observed flows.
 
     Transition shares P(f -> t) are persons in district f in year Y found in
-    district t in Y + 1, over persons in f in Y, pooled over the last
-    ``history_years`` observed transitions; leaving the data is the missing
-    share. Entrants of a district are persons there in Y + 1 with no row in
-    Y, averaged over the same years. S(k+1, t) = sum_f S(k, f) P(f -> t) + E(t).
+    district t in Y + 1, over persons in f in Y, pooled over all
+    observed years; leaving the data is the missing share. Entrants of a
+    district are persons there in Y + 1 with no row in Y, averaged over the
+    same years. S(k+1, t) = sum_f S(k, f) P(f -> t) + E(t).
     """
     y0 = ctx.current_school_year
-    pd_ = (say_with_org(ctx).where(F.col("LEAId").isNotNull())
+    pd_ = (say_with_org(ctx.whole_history).where(F.col("LEAId").isNotNull())
            .select("StaffUSI", "SchoolYearStart", "LEAId").distinct())
-    window = pd_.where((F.col("SchoolYearStart") >= y0 - history_years) & (F.col("SchoolYearStart") < y0))
+    first_year = pd_.agg(F.min("SchoolYearStart")).first()[0]
+    transitions = max(1, y0 - (y0 if first_year is None else first_year))
+    window = pd_.where(F.col("SchoolYearStart") < y0)
     nxt = pd_.select("StaffUSI", (F.col("SchoolYearStart") - 1).alias("SchoolYearStart"),
                      F.col("LEAId").alias("ToLEAId"))
     base = window.groupBy("LEAId").agg(F.count(F.lit(1)).alias("__base"))
@@ -85,10 +88,10 @@ def build_staff_flow_projection(ctx: Context, horizon: int = 5, history_years: i
               .select(F.col("LEAId").alias("FromLEAId"), "ToLEAId",
                       (F.col("__moved") / F.col("__base")).alias("__p")))
     present = pd_.select("StaffUSI", "SchoolYearStart").distinct()
-    entrants = (pd_.where((F.col("SchoolYearStart") > y0 - history_years) & (F.col("SchoolYearStart") <= y0))
+    entrants = (pd_.where((F.col("SchoolYearStart") > y0 - transitions) & (F.col("SchoolYearStart") <= y0))
                 .join(present.select("StaffUSI", (F.col("SchoolYearStart") + 1).alias("SchoolYearStart")),
                       ["StaffUSI", "SchoolYearStart"], "left_anti")
-                .groupBy("LEAId").agg((F.count(F.lit(1)) / F.lit(history_years)).alias("__entrants")))
+                .groupBy("LEAId").agg((F.count(F.lit(1)) / F.lit(transitions)).alias("__entrants")))
     state = (pd_.where(F.col("SchoolYearStart") == y0).groupBy("LEAId")
              .agg(F.count(F.lit(1)).cast("double").alias("ProjectedStaff")))
     districts = (state.select("LEAId").unionByName(entrants.select("LEAId"))
@@ -103,7 +106,7 @@ def build_staff_flow_projection(ctx: Context, horizon: int = 5, history_years: i
                    .select("LEAId", (F.coalesce("__carried", F.lit(0.0))
                                      + F.coalesce("__entrants", F.lit(0.0))).alias("ProjectedStaff")))
         if k % 2 == 0:
-            current = current.checkpoint() if ctx.spark.sparkContext.getCheckpointDir() else current.cache()
+            current = stored(current, "projected-staff")
         frames.append(current.withColumn("YearsAhead", F.lit(k)))
     out = frames[0]
     for f in frames[1:]:
@@ -115,48 +118,47 @@ def build_staff_flow_projection(ctx: Context, horizon: int = 5, history_years: i
 # Staff exit model --------------------------------------------------------------
 
 def staff_year_features(ctx: Context) -> DataFrame:
-    """One row per (person, year) with model features and, where known, the label.
+    """One row per (person, year) with model features and the label.
 
-    Label: 1 when the person has no assignment year at all the next year.
+    A past year is seen as on the as-of date's day of that school year: only
+    assignments running on that day count, and no feature uses a date after it.
+    Label: 1 when the person has no assignment running on that day a year later.
     """
     s = ctx.settings
-    say = say_with_org(ctx)
+    day = F.add_months(F.lit(ctx.as_of), 12 * (F.col("SchoolYearStart") - ctx.current_school_year))
+    running = (F.col("BeginDate") <= day) & (F.col("EndDate").isNull() | (F.col("EndDate") >= day))
     classes = codes(ctx.table("descriptor"), "CodeValue", "__class")
-    per_year = (say.join(classes, F.col("StaffClassificationDescriptorId") == F.col("DescriptorId"), "left")
+    per_year = (say_with_org(ctx.whole_history).where(running)
+                .join(classes, F.col("StaffClassificationDescriptorId") == F.col("DescriptorId"), "left")
                 .groupBy("StaffUSI", "SchoolYearStart")
                 .agg(F.countDistinct("EducationOrganizationId").alias("Organizations"),
-                     F.max(F.col("ExitsThisYear").cast("int")).alias("ExitsThisYear"),
                      F.max(F.col("NewHire").cast("int")).alias("NewHire"),
                      F.min(F.coalesce("__class", F.lit("unknown"))).alias("Classification"),
                      F.max(F.coalesce(F.col("OrganizationKind") == "School", F.lit(False)).cast("int")).alias("AtSchool")))
     career = (ctx.current("staff_assignment").groupBy("StaffUSI")
               .agg(F.min(academic_year("BeginDate", s.staff_first_year_month)).alias("__start")))
     person = ctx.table("staff").select("StaffUSI", "BirthDate", "YearsOfPriorTeachingExperience")
-    creds = ctx.distinct("staff_credential").groupBy("StaffUSI").agg(F.count(F.lit(1)).alias("Credentials"))
-    subjects = ctx.distinct("staff_subject").groupBy("StaffUSI").agg(F.count(F.lit(1)).alias("Subjects"))
+    issued = ctx.distinct("staff_credential").groupBy("StaffUSI").agg(F.collect_list("IssuanceDate").alias("__issued"))
     nxt = per_year.select("StaffUSI", (F.col("SchoolYearStart") - 1).alias("SchoolYearStart"),
                           F.lit(0).alias("__stays"))
-    age = age_on("BirthDate", F.make_date(F.col("SchoolYearStart") + 1, F.lit(7), F.lit(1)))
     return (per_year.join(career, "StaffUSI", "left").join(person, "StaffUSI", "left")
-            .join(creds, "StaffUSI", "left").join(subjects, "StaffUSI", "left")
-            .join(nxt, ["StaffUSI", "SchoolYearStart"], "left")
-            .select("StaffUSI", "SchoolYearStart", "Organizations", "ExitsThisYear", "NewHire",
-                    "Classification", "AtSchool",
+            .join(issued, "StaffUSI", "left").join(nxt, ["StaffUSI", "SchoolYearStart"], "left")
+            .withColumn("__day", day)
+            .select("StaffUSI", "SchoolYearStart", "Organizations", "NewHire", "Classification", "AtSchool",
                     F.coalesce((F.col("SchoolYearStart") - F.col("__start")).cast("double"), F.lit(0.0)).alias("Tenure"),
-                    F.coalesce(age.cast("double"), F.lit(45.0)).alias("Age"),
+                    F.coalesce(age_on("BirthDate", "__day").cast("double"), F.lit(45.0)).alias("Age"),
                     F.col("BirthDate").isNull().cast("int").alias("AgeMissing"),
                     F.coalesce(F.col("YearsOfPriorTeachingExperience").cast("double"), F.lit(0.0)).alias("Experience"),
-                    F.coalesce("Credentials", F.lit(0)).cast("double").alias("Credentials"),
-                    F.coalesce("Subjects", F.lit(0)).cast("double").alias("Subjects"),
+                    F.greatest(F.size(F.filter("__issued", lambda d: d <= F.col("__day"))), F.lit(0))
+                    .cast("double").alias("Credentials"),
                     F.when(F.col("__stays").isNull(), 1.0).otherwise(0.0).alias("label")))
 
 
-_EXIT_NUMERIC = ["Organizations", "ExitsThisYear", "NewHire", "AtSchool", "Tenure", "Age", "AgeMissing",
-                 "Experience", "Credentials", "Subjects"]
+_EXIT_NUMERIC = ["Organizations", "NewHire", "AtSchool", "Tenure", "Age", "AgeMissing", "Experience", "Credentials"]
 
 
 def build_staff_exit_model(ctx: Context) -> DataFrame:
-    """Risk of leaving the data next year for each current staff member.
+    """Risk of leaving within a year for each current staff member.
 
     Trains on person-years before the last labelled year, reports the area
     under the ROC curve on that held-out year, and scores the current year.

@@ -61,7 +61,7 @@ def publish_snapshots(spark: SparkSession, sf_dir: str, as_of: date | None = Non
     read back from the published tables.
     """
     ctx = Context(spark, sf_dir, as_of)
-    store = TableStore(spark, target or default_store_root(spark, sf_dir, f"published/{ctx.as_of.isoformat()}"))
+    store = TableStore(spark, target or default_store_root(spark, sf_dir, "published"))
     datasets = {
         "staff_years": build_staff_years(ctx),
         "student_years": build_student_years(ctx),

@@ -44,6 +44,7 @@ from staffscope.plans.expansions import (
     staff_year_bounds,
     student_year_bounds,
 )
+from staffscope.sources.views import publish_table
 
 STAFF_YEARS_COLUMNS = [
     "TeacherID", "SchoolYear", "SchoolYearStart", "SchoolYearEnd", "RetainedSchoolYear",
@@ -347,16 +348,17 @@ def staff_years(spark: SparkSession, sf_dir: str, as_of: date | None = None, str
     return build_staff_years(Context(spark, sf_dir, as_of), strict)
 
 
-def student_years(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> DataFrame:
-    """Enrollment snapshot: one row per current enrollment per school year, 14 columns."""
-    return build_student_years(Context(spark, sf_dir, as_of))
+def student_years(spark: SparkSession, sf_dir: str, as_of: date | None = None, target: str | None = None) -> DataFrame:
+    """Enrollment snapshot, published as table student_years: one row per current enrollment per school year."""
+    return publish_table(build_student_years(Context(spark, sf_dir, as_of)), "student_years", sf_dir, target)
 
 
-def vacancy_months(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vacancy snapshot: one row per posting, subject, category and month vacant, 15 columns."""
-    return build_vacancy_months(Context(spark, sf_dir))
+def vacancy_months(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Vacancy snapshot, published as table vacancy_months: one row per posting, subject, category and month vacant."""
+    return publish_table(build_vacancy_months(Context(spark, sf_dir)), "vacancy_months", sf_dir, target)
 
 
-def population_demographics(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> DataFrame:
-    """Distinct roster of open-enrollment students and all staff, 6 columns."""
-    return build_population_demographics(Context(spark, sf_dir, as_of))
+def population_demographics(spark: SparkSession, sf_dir: str, as_of: date | None = None,
+                            target: str | None = None) -> DataFrame:
+    """Distinct roster of open-enrollment students and all staff, published as table population_demographics."""
+    return publish_table(build_population_demographics(Context(spark, sf_dir, as_of)), "population_demographics", sf_dir, target)

@@ -135,7 +135,7 @@ def build_experience_profile_by_campus(ctx: Context) -> DataFrame:
             .groupBy("EducationOrganizationId", "SchoolYearStart")
             .agg(F.count(F.lit(1)).alias("Staff"),
                  F.count("YearsOfPriorTeachingExperience").alias("Reported"),
-                 F.avg("YearsOfPriorTeachingExperience").cast("double").alias("MeanExperience"),
+                 F.avg(F.col("YearsOfPriorTeachingExperience").cast("double")).alias("MeanExperience"),
                  F.min("YearsOfPriorTeachingExperience").alias("MinExperience"),
                  F.max("YearsOfPriorTeachingExperience").alias("MaxExperience")))
 

@@ -19,6 +19,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffscope.sources.scratch import shared_folder
+
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
@@ -100,8 +102,5 @@ class TableStore:
 def default_store_root(spark: SparkSession, source_dir: str, purpose: str) -> str:
     """A stable folder for outputs derived from ``source_dir``, under the cluster's
     shared checkpoint folder (``spark.checkpoint.dir``)."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit output folder")
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{base.rstrip('/')}/staffscope/{purpose}/{digest}"
+    return f"{shared_folder(spark)}/staffscope/{purpose}/{digest}"

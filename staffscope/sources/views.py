@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffscope.sources.store import TableStore, default_store_root
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as the session view ``name`` (replacing an older one) and return it."""
@@ -16,8 +18,12 @@ def scan_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw extract, checked against its declared schema."""
-    from staffscope.sources.extracts import Extracts
+def publish_table(df: DataFrame, name: str, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write ``df`` as the new content of table ``name`` and register it under that name.
 
-    return Extracts(spark, folder).table(name)
+    Tables lie in ``target``, by default a folder for ``source_dir`` in the
+    session's shared folder; a rerun replaces the content at once.
+    """
+    spark = df.sparkSession
+    path = TableStore(spark, target or default_store_root(spark, source_dir, "published")).write(name, df)
+    return publish_view(spark.read.schema(df.schema).parquet(path), name)

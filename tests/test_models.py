@@ -1,8 +1,12 @@
 """Forecasts against brute-force arithmetic; models against held-out baselines."""
 
+import random
+from datetime import date, datetime
+
 import numpy as np
 
 from conftest import sf_dir
+from extract_builder import write_extract
 from helpers import rows_of_sql
 from staffscope.plans import forecasts
 from staffscope.plans.context import Context
@@ -10,26 +14,57 @@ from staffscope.plans.reference_sql import reference_sql
 
 
 def test_enrollment_forecast_matches_least_squares(spark):
-    folder = sf_dir("0.01")
-    ctx = Context(spark, folder)
+    """The history is counted anew from the current enrollments, however long they run."""
+    ctx = Context(spark, sf_dir("0.01"))
     y0 = ctx.current_school_year
-    history = {}
-    for r in rows_of_sql(folder, reference_sql("student_headcount_by_campus_year")):
-        if r[1] <= y0:
-            history.setdefault(r[0], []).append((r[1], r[3]))
+    year = lambda d: d.year - (d.month < 7)
+    students = {}
+    for r in ctx.current("enrollment").collect():
+        last = year(r.ExitWithdrawDate) if r.ExitWithdrawDate else y0
+        for y in range(year(r.EntryDate), min(last, y0) + 1):
+            students.setdefault(r.SchoolId, {}).setdefault(y, set()).add(r.StudentUSI)
     got = {r["SchoolId"]: r["ForecastStudents"] for r in forecasts.build_enrollment_forecast(ctx).collect()}
-    assert got.keys() == history.keys()
-    for school, points in history.items():
-        xs = np.array([p[0] - y0 for p in points], dtype=float)
-        ys = np.array([p[1] for p in points], dtype=float)
+    assert got.keys() == students.keys()
+    for school, years in students.items():
+        xs = np.array([y - y0 for y in years], dtype=float)
+        ys = np.array([len(s) for s in years.values()], dtype=float)
         want = ys[0] if len(xs) == 1 else np.polyval(np.polyfit(xs, ys, 1), 1.0)
         assert abs(got[school] - max(0.0, want)) < 1e-6
 
 
-def test_staff_exit_model_beats_chance(spark):
-    rows = forecasts.staff_exit_model(spark, sf_dir("0.01")).collect()
-    assert rows and rows[0]["HoldoutAUC"] > 0.6
-    assert all(0.0 <= r["ExitRisk"] <= 1.0 for r in rows)
+def test_long_enrollment_counts_in_the_current_year(spark, tmp_path):
+    changed = datetime(2026, 1, 31)
+    folder = write_extract(spark, str(tmp_path), enrollment=[(1, 5, date(2010, 9, 1), None, None, changed)])
+    row = forecasts.enrollment_forecast(spark, folder).first()
+    assert (row.HistoryYears, row.LastYear, row.LastStudents, row.ForecastStudents) == (16, 2025, 1, 1.0)
+
+
+def test_staff_exit_model_finds_an_effect_of_age(spark, tmp_path):
+    """Made-up staff: those aged 60 or more leave within the year with chance 0.6, others with 0.05."""
+    pick = random.Random(1)
+    people, assignments = [], []
+    for person in range(1_500):
+        born, begin = pick.randint(1945, 1990), pick.randint(2012, 2024)
+        end = next((y for y in range(begin + 1, 2026) if pick.random() < (0.6 if y - born >= 60 else 0.05)), None)
+        people.append((person, str(person), "A", None, "B", date(born, 3, 1), None, datetime(2026, 1, 31)))
+        assignments.append((person, 5, None, date(begin, 8, 1), end and date(end, 6, 15), None, datetime(2026, 1, 31)))
+    folder = write_extract(spark, str(tmp_path), staff=people, staff_assignment=assignments)
+    rows = forecasts.staff_exit_model(spark, folder).collect()
+    assert {r.StaffUSI for r in rows} == {a[0] for a in assignments if a[4] is None}
+    assert rows[0].HoldoutAUC > 0.7
+    risk = lambda old: np.mean([r.ExitRisk for r in rows if (people[r.StaffUSI][5].year <= 1965) == old])
+    assert risk(True) > 2 * risk(False)
+
+
+def test_staff_exit_features_ignore_later_dates(spark, tmp_path):
+    """Two made-up people differ only in what happens after the as-of day of the year seen."""
+    rows = [(1, 5, None, date(2020, 8, 1), date(2023, 6, 1), None, datetime(2026, 1, 31)),
+            (2, 5, None, date(2020, 8, 1), None, None, datetime(2026, 1, 31)),
+            (2, 6, None, date(2023, 3, 1), None, None, datetime(2026, 1, 31))]
+    seen = forecasts.staff_year_features(Context(spark, write_extract(spark, str(tmp_path), staff_assignment=rows)))
+    one, two = seen.where("SchoolYearStart = 2022").drop("StaffUSI", "label").collect()
+    assert one == two
+    assert {(r.StaffUSI, r.label) for r in seen.where("SchoolYearStart = 2022").collect()} == {(1, 1.0), (2, 0.0)}
 
 
 def test_vacancy_duration_model_is_no_worse_than_median(spark):

@@ -14,10 +14,14 @@ import pytest
 from conftest import sf_dir
 from helpers import job
 from staffscope.plans import audits, point_in_time, snapshots, staff_reports
+from staffscope.plans.context import Context
 from staffscope.plans.reference_sql import available
 
-SNAPSHOTS = [snapshots.staff_years, snapshots.student_years, snapshots.vacancy_months,
-             snapshots.population_demographics, staff_reports.district_scorecard]
+SNAPSHOTS = [snapshots.build_staff_years, snapshots.build_student_years, snapshots.build_vacancy_months,
+             snapshots.build_population_demographics, staff_reports.build_district_scorecard]
+# Jobs that return a table they wrote; their plans are those of what they write.
+WRITTEN = {"quarantine_invalid_rows": audits.build_quarantine_invalid_rows,
+           "assignment_change_history": audits.build_assignment_change_history}
 
 UNPAIRED = ["CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -28,14 +32,15 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("fn", SNAPSHOTS, ids=lambda j: j.__name__)
 def test_snapshot_plans_stay_in_the_jvm(spark, fn):
-    plan = _plan(fn(spark, sf_dir("0.001")))
+    plan = _plan(fn(Context(spark, sf_dir("0.001"))))
     for bad in UNPAIRED + ["BatchEvalPython", "ArrowEvalPython"]:
         assert bad not in plan, bad
 
 
 @pytest.mark.parametrize("name", [n for n in available() if not n.endswith("_upsert")])
 def test_no_unkeyed_joins_or_global_windows(spark, name):
-    plan = _plan(job(name)(spark, sf_dir("0.001")))
+    folder = sf_dir("0.001")
+    plan = _plan(WRITTEN[name](Context(spark, folder)) if name in WRITTEN else job(name)(spark, folder))
     for bad in UNPAIRED:
         assert bad not in plan, bad
     # A window node lists its partition columns second; an empty list means one partition.
@@ -43,7 +48,7 @@ def test_no_unkeyed_joins_or_global_windows(spark, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    plan = _plan(snapshots.vacancy_months(spark, sf_dir("0.001")))
+    plan = _plan(snapshots.build_vacancy_months(Context(spark, sf_dir("0.001"))))
     assert "ReadSchema" in plan
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_root, sf_dir
 from helpers import rows_of_spark
 from staffscope.operators.versions import current_versions
-from staffscope.plans import audits, publish, vacancy_reports
+from staffscope.plans import audits, publish, snapshots, vacancy_reports
 from staffscope.sources.schemas import NATURAL_KEYS
 from staffscope.sources.store import TableStore
 from staffscope.streaming import changes
@@ -109,3 +109,17 @@ def test_fused_month_expansion_equals_branch_union(spark):
     fused = expand_posting_months(postings)
     branches = union_vacancy_months(expand_open_months(postings), expand_closed_months(postings))
     assert rows_of_spark(fused) == rows_of_spark(branches)
+
+
+@pytest.mark.parametrize("job, name", [
+    (snapshots.student_years, "student_years"), (snapshots.vacancy_months, "vacancy_months"),
+    (snapshots.population_demographics, "population_demographics"),
+    (audits.quarantine_invalid_rows, "quarantine_invalid_rows"), (audits.assignment_change_history, "assignment_change_history")])
+def test_results_are_published_under_their_names(spark, tmp_path, job, name):
+    folder = sf_dir("0.001")
+    rows = rows_of_spark(job(spark, folder, target=str(tmp_path)))
+    assert rows and rows_of_spark(spark.table(name)) == rows
+    job(spark, folder, target=str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    assert len(store.committed_versions(name)) == 2
+    assert rows_of_spark(store.read(name)) == rows
