@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.llm.tasks import slices
+from staffscope.llm.tasks import limit_batches, slices
 from staffscope.llm.word_hashing import mix, shingle_sets
 from staffscope.operators.graph import connected_components
 from staffscope.sources.scratch import stored
@@ -58,7 +58,7 @@ def buckets(values: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, 2 << 20):
         sizes, names, signatures, found = [], [], [], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
@@ -72,7 +72,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, 2 << 20):
         sets = list(shingle_sets(batch.column("text")))
         offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         shingles = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
@@ -116,6 +116,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nothing. The component's smallest doc_id is kept. Rows without a doc_id stay
     alone; rows that repeat a doc_id each give a row. Other columns play no part.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(rows.mapInArrow(_sketches, SKETCH_SCHEMA), "sketches")
     filled = sketches.where("set_id is not null and doc_id is not null")

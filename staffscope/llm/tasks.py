@@ -6,12 +6,22 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.sources.scratch import stored
 
 SLICE_BYTES = 8 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
+    """Let Spark hand texts to Python in batches of about ``most_bytes``.
+
+    By default a batch may hold 64 MB, and each running task holds it several times
+    over. The limit stays set in the session, as Spark reads it when a job runs.
+    """
+    spark.conf.set(BATCH_LIMIT, most_bytes)
 
 
 def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.llm.tasks import slices
+from staffscope.llm.tasks import limit_batches, slices
 from staffscope.llm.word_hashing import WORD_BYTES, hash_segments, text_bytes, word_starts
 
 PREFIX_BYTES = 4
@@ -229,6 +229,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 7_000) -> Dat
     Null and empty texts get the score of a text without words. Rows that repeat
     a text get the same score. Without any labelled row every text scores alike.
     """
+    limit_batches(docs.sparkSession)
     model = fit(docs, labels, most_texts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,6 +243,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 7_000) -> Dat
 
 def without_toxic(docs: DataFrame, labels: DataFrame, most_texts: int = 7_000) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns."""
+    limit_batches(docs.sparkSession)
     model = fit(docs, labels, most_texts)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
