@@ -137,12 +137,14 @@ def build_referential_integrity_report(ctx: Context) -> DataFrame:
         part = ctx.table(target).select(F.lit(target).alias("__target"), F.col(column).alias("__id"),
                                         F.lit(True).alias("__known")).distinct()
         known = part if known is None else known.unionByName(part)
-    flagged = checks.join(known, ["__target", "__id"], "left")
+    # Counted before the join: a code that most rows use is one row from here on.
+    counted = checks.groupBy("table_name", "column_name", "__target", "__id").agg(F.count(F.lit(1)).alias("__rows"))
+    flagged = counted.join(known, ["__target", "__id"], "left")
     orphan = F.col("__known").isNull()
     result = (flagged.groupBy("table_name", "column_name")
-              .agg(F.count(F.lit(1)).alias("rows_checked"),
-                   F.count(F.when(orphan, True)).alias("orphan_rows"),
-                   F.countDistinct(F.when(orphan, F.col("__id"))).alias("orphan_values")))
+              .agg(F.sum("__rows").alias("rows_checked"),
+                   F.sum(F.when(orphan, F.col("__rows"))).alias("orphan_rows"),
+                   F.count(F.when(orphan, True)).alias("orphan_values")))
     # Columns with no non-NULL value still get a row.
     every = ctx.spark.createDataFrame([(t, c) for t, c, _ in REFERENCE_CHECKS], "table_name string, column_name string")
     return (every.join(result, ["table_name", "column_name"], "left")
