@@ -337,10 +337,10 @@ def build_credential_expiry_by_district(ctx: Context, horizon: int = 5) -> DataF
 
 # Approximate ------------------------------------------------------------------
 
-def build_approx_distinct_staff_by_district_year(ctx: Context, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct staff per district and school year (HyperLogLog++)."""
+def build_approx_distinct_staff_by_district_year(ctx: Context, lg_buckets: int = 14) -> DataFrame:
+    """Approximate distinct staff per district and school year; sketches of small groups stay small."""
     return (say_with_org(ctx).groupBy("LEAId", "SchoolYearStart")
-            .agg(F.approx_count_distinct("StaffUSI", rsd).alias("ApproxStaff")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("StaffUSI", lg_buckets)).alias("ApproxStaff")))
 
 
 def build_approx_experience_quantiles(ctx: Context, accuracy: int = 10000) -> DataFrame:

@@ -70,10 +70,10 @@ def build_demographics_counts_by_campus(ctx: Context) -> DataFrame:
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("People")))
 
 
-def build_approx_student_headcount_by_campus(ctx: Context, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct students per school and year (HyperLogLog++)."""
+def build_approx_student_headcount_by_campus(ctx: Context, lg_buckets: int = 14) -> DataFrame:
+    """Approximate distinct students per school and year; sketches of small groups stay small."""
     return (build_student_enrollment_years(ctx).groupBy("SchoolId", "SchoolYearStart")
-            .agg(F.approx_count_distinct("StudentUSI", rsd).alias("ApproxStudents")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("StudentUSI", lg_buckets)).alias("ApproxStudents")))
 
 
 def build_student_retention_by_school(ctx: Context) -> DataFrame:
