@@ -21,7 +21,7 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -185,56 +185,47 @@ def build_staff_exit_model(ctx: Context) -> DataFrame:
 
 # Vacancy duration model --------------------------------------------------------
 
-def posting_features(ctx: Context) -> DataFrame:
-    """Per current posting: district, classification, subjects, posting month and days open (if closed)."""
-    s = ctx.settings
-    desc = ctx.table("descriptor")
+def posting_features(ctx: Context, postings: DataFrame) -> DataFrame:
+    """``postings`` with what is known on the day of posting, and the days open of closed ones as ``label``."""
     leas = ctx.org_dim.select("EducationOrganizationId", F.col("LEAId").cast("string").alias("District"))
-    subject_names = (ctx.current("open_position")
-                     .select("EducationOrganizationId", "RequisitionNumber",
-                             F.explode("AcademicSubjectDescriptorIds").alias("__sid"))
-                     .join(codes(desc, "CodeValue", "__subject"), F.col("__sid") == F.col("DescriptorId"), "inner")
-                     .groupBy("EducationOrganizationId", "RequisitionNumber")
-                     .agg(F.collect_list("__subject").alias("SubjectList")))
-    return (ctx.current("open_position").where(F.col("DatePosted").isNotNull())
-            .join(leas, "EducationOrganizationId", "left")
-            .join(codes(desc, "CodeValue", "Classification"),
-                  F.col("StaffClassificationDescriptorId") == F.col("DescriptorId"), "left")
-            .join(subject_names, ["EducationOrganizationId", "RequisitionNumber"], "left")
-            .select("EducationOrganizationId", "RequisitionNumber", "DatePosted", "DatePostingRemoved",
-                    F.coalesce("District", F.lit("unknown")).alias("District"),
-                    F.coalesce("Classification", F.lit("unknown")).alias("Classification"),
-                    F.coalesce("SubjectList", F.array().cast("array<string>")).alias("SubjectList"),
-                    academic_month_number("DatePosted", s.hiring_year_month).cast("string").alias("PostingMonth"),
-                    F.when(F.col("DatePostingRemoved") >= F.col("DatePosted"),
-                           F.datediff("DatePostingRemoved", "DatePosted").cast("double")).alias("label")))
-
-
-def build_vacancy_duration_model(ctx: Context, seed: int = 42) -> DataFrame:
+    return (postings.where(F.col("DatePosted").isNotNull()).join(leas, "EducationOrganizationId", "left")
+            .withColumns({
+                "Organization": F.col("EducationOrganizationId").cast("string"),
+                "District": F.coalesce("District", F.lit("unknown")),
+                "Classification": F.coalesce(F.col("StaffClassificationDescriptorId").cast("string"), F.lit("unknown")),
+                "Subjects": F.coalesce(F.col("AcademicSubjectDescriptorIds").cast("array<string>"), F.array().cast("array<string>")),
+                "PostingMonth": academic_month_number("DatePosted", ctx.settings.hiring_year_month).cast("string"),
+                "label": F.when(F.col("DatePostingRemoved") >= F.col("DatePosted"),
+                                F.datediff("DatePostingRemoved", "DatePosted").cast("double"))}))
+
+
+def build_vacancy_duration_model(ctx: Context, seed: int = 42, organization_features: int = 256) -> DataFrame:
     """Predicted days open for each open posting, with held-out errors.
 
-    Gradient-boosted trees with absolute loss compete against the constant
-    median on a validation split of the training postings; the winner is
-    refitted on all training postings and scored on the held-out share.
-    HoldoutMAE is the chosen model's error, BaselineMAE the constant
-    median's, and Model names the choice.
+    Learns from the closed postings of the recruiting system (``position_history``).
+    Gradient-boosted trees of the logarithm of days compete against the constant
+    median on a validation share; the winner is refitted on all training postings
+    and scored on a held-out fifth. Shares go by a hash of the posting id, so they
+    are the same in every run. Organizations and districts are hashed into
+    ``organization_features`` features, however many there are. HoldoutMAE is the
+    chosen model's error, BaselineMAE the constant median's, and Model names the choice.
     """
-    feats = posting_features(ctx)
-    closed = feats.where(F.col("label").isNotNull())
-    open_now = feats.where(F.col("DatePostingRemoved").isNull())
-    train, test = closed.randomSplit([0.8, 0.2], seed=seed)
-    fit_part, validation = train.randomSplit([0.8, 0.2], seed=seed + 1)
-    categorical = ["District", "Classification", "PostingMonth"]
+    history = ctx.spark.read.parquet(ctx.ex.path("position_history")).where(F.col("DatePostingRemoved") <= F.lit(ctx.as_of))
+    closed = stored(posting_features(ctx, history).where(F.col("label").isNotNull())
+                    .withColumn("log_days", F.log1p("label")).withColumn("share", F.pmod(F.xxhash64("PostingId", F.lit(seed)), F.lit(25))), "closed-postings")
+    open_now = posting_features(ctx, ctx.current("open_position").where(F.col("DatePostingRemoved").isNull()))
+    test, train = closed.where("share < 5"), closed.where("share >= 5")
+    validation, fit_part = train.where("share < 9"), train.where("share >= 9")
+    coded = ["Classification", "PostingMonth"]
 
     def pipeline() -> Pipeline:
         return Pipeline(stages=[
-            *[StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep") for c in categorical],
-            OneHotEncoder(inputCols=[f"__{c}_idx" for c in categorical],
-                          outputCols=[f"__{c}_vec" for c in categorical], handleInvalid="keep"),
-            CountVectorizer(inputCol="SubjectList", outputCol="__subjects", binary=True),
-            VectorAssembler(inputCols=[*[f"__{c}_vec" for c in categorical], "__subjects"], outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=40, maxDepth=4,
-                         seed=seed),
+            FeatureHasher(inputCols=["Organization", "District"], outputCol="__places", numFeatures=organization_features),
+            *[StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep") for c in coded],
+            OneHotEncoder(inputCols=[f"__{c}_idx" for c in coded], outputCols=[f"__{c}_vec" for c in coded], handleInvalid="keep"),
+            CountVectorizer(inputCol="Subjects", outputCol="__subjects", binary=True),
+            VectorAssembler(inputCols=["__places", *[f"__{c}_vec" for c in coded], "__subjects"], outputCol="features"),
+            GBTRegressor(featuresCol="features", labelCol="log_days", maxIter=30, maxDepth=4, seed=seed),
         ])
 
     def median_of(df: DataFrame) -> float:
@@ -243,14 +234,14 @@ def build_vacancy_duration_model(ctx: Context, seed: int = 42) -> DataFrame:
     def mae(df: DataFrame, prediction: F.Column) -> float:
         return float(df.agg(F.avg(F.abs(F.col("label") - prediction))).first()[0])
 
-    trees_val = mae(pipeline().fit(fit_part).transform(validation), F.col("prediction"))
+    trees_val = mae(pipeline().fit(fit_part).transform(validation), F.expm1("prediction"))
     const_val = mae(validation, F.lit(median_of(fit_part)))
     median = median_of(train)
     baseline = mae(test, F.lit(median))
     if trees_val < const_val:
         model = pipeline().fit(train)
-        holdout = mae(model.transform(test), F.col("prediction"))
-        scored, name = model.transform(open_now), "gradient_boosted_trees"
+        holdout = mae(model.transform(test), F.expm1("prediction"))
+        scored, name = model.transform(open_now).withColumn("prediction", F.expm1("prediction")), "gradient_boosted_trees"
     else:
         holdout, scored, name = baseline, open_now.withColumn("prediction", F.lit(median)), "median"
     return scored.select(

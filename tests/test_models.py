@@ -67,17 +67,15 @@ def test_staff_exit_features_ignore_later_dates(spark, tmp_path):
     assert {(r.StaffUSI, r.label) for r in seen.where("SchoolYearStart = 2022").collect()} == {(1, 1.0), (2, 0.0)}
 
 
-def test_vacancy_duration_model_is_no_worse_than_median(spark):
+def test_vacancy_duration_model_beats_the_median(spark):
+    """How long a posting of the recruiting system stays open depends on the features."""
     ctx = Context(spark, sf_dir("0.01"))
     rows = forecasts.build_vacancy_duration_model(ctx).collect()
-    assert rows
-    first = rows[0]
-    # The chosen model was selected on a separate validation split.
-    if first["Model"] == "median":
-        assert first["HoldoutMAE"] == first["BaselineMAE"]
-    else:
-        assert first["HoldoutMAE"] <= first["BaselineMAE"] * 1.02
-    assert all(r["PredictedDays"] >= 0 for r in rows)
+    open_now = ctx.current("open_position").where("DatePostingRemoved is null and DatePosted is not null")
+    assert len(rows) == open_now.count()
+    assert rows[0].Model == "gradient_boosted_trees"
+    assert rows[0].HoldoutMAE < 0.95 * rows[0].BaselineMAE
+    assert all(r.PredictedDays >= 0 for r in rows) and len({r.PredictedDays for r in rows}) > 10
 
 
 def test_flow_projection_starts_at_current_staff(spark):
