@@ -63,7 +63,7 @@ def rebuild(model: model_format.ModelProto, begins_text: bool = True) -> Tokeniz
         core = models.Unigram([(p.piece, p.score) for p in pieces], unk_id=unknown, byte_fallback=fallback)
     else:
         core = models.BPE({p.piece: i for i, p in enumerate(pieces)}, _merges(pieces), unk_token=pieces[unknown].piece,
-                          fuse_unk=True, byte_fallback=fallback)
+                          fuse_unk=True, byte_fallback=fallback, cache_capacity=0)
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(spec.precompiled_charsmap)] if spec.precompiled_charsmap else []
     if spec.remove_extra_whitespaces:

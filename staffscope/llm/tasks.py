@@ -25,11 +25,15 @@ def limit_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
 
 
 def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most_bytes``, so a task's temporaries stay bounded."""
+    """The same rows in batches of about ``most_bytes``, so a task's temporaries stay bounded.
+
+    Arrow's pool keeps the memory of past batches; it is given back after each one.
+    """
     for batch in batches:
         rows = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
         for begin in range(0, batch.num_rows, rows):
             yield batch.slice(begin, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -54,7 +54,7 @@ class UnitTokenizer:
     """
 
     def __init__(self, tokenize: Callable, space: np.ndarray = IS_SPACE, marks: np.ndarray | None = None,
-                 capacity: int = 1_500_000):
+                 capacity: int = 400_000):
         self.tokenize, self.space, self.marks, self.capacity = tokenize, space, marks, capacity
         self._forget()
 
