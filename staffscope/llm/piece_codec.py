@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from staffscope.llm.tasks import slices, tokenizer_file
+from staffscope.llm.tasks import limit_batches, slices, tokenizer_file
 from staffscope.llm.text_units import ONLY_BLANK, UnitTokenizer, library_tokenize
 from staffscope.llm.word_hashing import text_bytes
 
@@ -156,6 +156,7 @@ def encode_pieces(docs: DataFrame, model: str = "piece_bpe_32k.model", folder: s
                  pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)), pa.array(same)],
                 names=["doc_id", "n_tokens", "token_ids", "round_trip"])
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, CODE_SCHEMA)
 
 

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.llm.tasks import slices, tokenizer_file
+from staffscope.llm.tasks import limit_batches, slices, tokenizer_file
 from staffscope.llm.text_units import SENTENCE_MARKS, UnitTokenizer
 from staffscope.llm.word_hashing import text_bytes
 
@@ -124,5 +124,6 @@ def token_counts(docs: DataFrame, limit: int = 1024, tokenizer: str = "byte_bpe_
                 [batch.column("doc_id"), pa.array(np.diff(text_bytes(text)[1])), pa.array(counter.counts(text))],
                 names=["doc_id", "n_bytes", "n_tokens"])
 
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, COUNT_SCHEMA)
     return rows.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staffscope.llm.tasks import slices, tokenizer_file
+from staffscope.llm.tasks import limit_batches, slices, tokenizer_file
 from staffscope.llm.text_units import SENTENCE_MARKS, UnitTokenizer, byte_level_lengths, library_tokenize
 from staffscope.sources.scratch import stored
 
@@ -89,6 +89,7 @@ def token_blocks(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", end_id:
                     names=["part", "start", "n_ids", "bits", "doc_ids", "lengths", "payload"])
                 start, row = start + len(block), to
 
+    limit_batches(docs.sparkSession)
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, FILE_SCHEMA))
 
