@@ -127,14 +127,19 @@ def build_posting_months(ctx: Context) -> DataFrame:
     return ctx.memo("posting_months", build)
 
 
-def build_staff_year_retention(ctx: Context) -> DataFrame:
+def build_classified_years(ctx: Context) -> DataFrame:
+    """Assignment years with all their flags, Campus, District and RetentionStatus."""
     def build():
         say = build_staff_assignment_years(ctx)
         orgs = ctx.org_dim.select("EducationOrganizationId", "Campus", "District")
         rows = say.join(orgs, "EducationOrganizationId", "left")
-        classified = retention_status(rows, "StaffUSI", "SchoolYearStart", "Campus", "District", "ExitsThisYear")
-        return classified.select(*ASSIGNMENT_KEY, "SchoolYearStart", "Campus", "District", "RetentionStatus")
-    return ctx.memo("staff_year_retention", build)
+        return retention_status(rows, "StaffUSI", "SchoolYearStart", "Campus", "District", "ExitsThisYear")
+    return ctx.memo("classified_years", build)
+
+
+def build_staff_year_retention(ctx: Context) -> DataFrame:
+    return build_classified_years(ctx).select(
+        *ASSIGNMENT_KEY, "SchoolYearStart", "Campus", "District", "RetentionStatus")
 
 
 # Jobs over one extract folder -------------------------------------------------

@@ -19,6 +19,7 @@ from staffscope.operators.retention import best_status_rank
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import (
     ASSIGNMENT_KEY,
+    build_classified_years,
     build_posting_months,
     build_staff_assignment_years,
     build_staff_year_retention,
@@ -379,9 +380,15 @@ def build_school_year_summary(ctx: Context) -> DataFrame:
 def build_district_scorecard(ctx: Context) -> DataFrame:
     """Staff, students, retention, retirement exposure and vacancies per district and year."""
     leas = ctx.org_dim.select("EducationOrganizationId", "LEAId")
-    retention = build_retention_rates_by_district(ctx).select("LEAId", "SchoolYearStart", "Staff", "RetentionRate")
-    near = (build_near_retirement_by_district(ctx).where(F.col("LEAId").isNotNull())
-            .select("LEAId", "SchoolYearStart", F.col("Share").alias("NearRetirementShare")))
+    keys = ["LEAId", "SchoolYearStart"]
+    # One row per district, year and person yields both the retention and the retirement figures.
+    people = (build_classified_years(ctx).join(leas, "EducationOrganizationId", "inner").groupBy(*keys, "StaffUSI")
+              .agg(F.min(best_status_rank("RetentionStatus")).alias("__rank"), F.max("NearRetirement").alias("__near")))
+    staff = (people.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("Staff"), F.count(F.when(F.col("__rank") <= 1, True)).alias("__stayed"),
+                  F.count(F.when(F.col("__near"), True)).alias("__retiring"))
+             .select(*keys, "Staff", _ratio("__stayed", "Staff").alias("RetentionRate"),
+                     F.when(F.col("LEAId").isNotNull(), _ratio("__retiring", "Staff")).alias("NearRetirementShare")))
     students = _count_distinct(
         build_student_enrollment_years(ctx).join(leas, F.col("SchoolId") == F.col("EducationOrganizationId"), "inner"),
         ["LEAId", "SchoolYearStart"], "StudentUSI", "Students")
@@ -389,8 +396,7 @@ def build_district_scorecard(ctx: Context) -> DataFrame:
                  .join(leas, "EducationOrganizationId", "inner")
                  .select("LEAId", "SchoolYearStart", "EducationOrganizationId", "RequisitionNumber").distinct()
                  .groupBy("LEAId", "SchoolYearStart").agg(F.count(F.lit(1)).alias("VacantPositions")))
-    keys = ["LEAId", "SchoolYearStart"]
-    out = (retention.join(near, keys, "full").join(students, keys, "full").join(vacancies, keys, "full"))
+    out = staff.join(students, keys, "full").join(vacancies, keys, "full")
     names = ctx.org_dim.select(F.col("EducationOrganizationId").alias("LEAId"), "District")
     return (out.join(names, "LEAId", "left")
             .select("LEAId", "District", "SchoolYearStart",
@@ -422,8 +428,8 @@ def build_race_representation_gap(ctx: Context) -> DataFrame:
     keys = ["__org", "SchoolYearStart"]
     st = staff_rows.groupBy(*keys, "Race").agg(F.count(F.lit(1)).alias("__sn"))
     su = student_rows.groupBy(*keys, "Race").agg(F.count(F.lit(1)).alias("__un"))
-    st_tot = staff_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__st"))
-    su_tot = student_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ut"))
+    st_tot = st.groupBy(*keys).agg(F.sum("__sn").alias("__st"))
+    su_tot = su.groupBy(*keys).agg(F.sum("__un").alias("__ut"))
     both = st_tot.join(su_tot, keys, "inner")
     mix = st.join(su, [*keys, "Race"], "full").join(both, keys, "inner")
     staff_share = (F.coalesce("__sn", F.lit(0)) / F.col("__st")).cast("double")

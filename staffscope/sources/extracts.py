@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,6 @@ from pyspark.sql.types import StructType
 from staffscope.sources.schemas import FACT_TABLES, UNIQUE_ROW_TABLES, schema_of
 
 
-# Resolved as-of dates per extract folder, keyed by the fact files' sizes and
-# modification times, so jobs run one after another in a process scan once.
-_AS_OF_CACHE: dict[tuple, date] = {}
-
-
 class SchemaMismatch(ValueError):
     """An extract's columns or types differ from the declared schema."""
 
@@ -80,36 +76,6 @@ class Extracts:
         """
         if as_of is not None:
             return as_of
-        identity = self._fact_identity()
-        if identity is not None and identity in _AS_OF_CACHE:
-            return _AS_OF_CACHE[identity]
-        parts = [
-            self.table(t).select(F.max(F.to_date("LastModifiedDate")).alias("d"))
-            for t in FACT_TABLES
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        row = union.agg(F.max("d").alias("d")).first()
-        if row is None or row["d"] is None:
-            return date.today()
-        if identity is not None:
-            _AS_OF_CACHE[identity] = row["d"]
-        return row["d"]
-
-    def _fact_identity(self) -> tuple | None:
-        """(path, size, mtime) of every file of the fact extracts, or None when unreadable."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        out = []
-        try:
-            for table in FACT_TABLES:
-                path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-                fs = path.getFileSystem(conf)
-                files = fs.listFiles(path, True)
-                while files.hasNext():
-                    st = files.next()
-                    out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        except Exception:
-            return None
-        return tuple(sorted(out))
+        changes = reduce(DataFrame.unionByName, [self.table(t).select("LastModifiedDate") for t in FACT_TABLES])
+        latest = changes.agg(F.to_date(F.max("LastModifiedDate")).alias("day")).first()["day"]
+        return latest or date.today()
