@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffscope.llm import (
     exact_duplicates,
+    filter_audit,
     near_duplicates,
+    phrase_mining,
     piece_codec,
     repeated_passages,
+    secret_scan,
     similar_lines,
     source_mixing,
     token_counts,
@@ -70,3 +74,26 @@ def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of each document that occur earlier in the corpus, exactly or nearly."""
     return similar_lines.similar_lines(_table(spark, sf_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets and random strings in every document, with a digest of the known forms to compare runs by."""
+    found = secret_scan.find_secrets(_table(spark, sf_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"].isin(secret_scan.KNOWN_KINDS))
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.KNOWN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def document_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return filter_audit.quality_filter_audit(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return phrase_mining.phrase_collocations(_table(spark, sf_dir, "documents"))
