@@ -84,9 +84,10 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def places(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.KNOWN_KINDS]
-    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secret_scan.KNOWN_KINDS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
 
 
 def document_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
