@@ -1,7 +1,5 @@
 """Forecasts and predictive models over the snapshots.
 
-* enrollment_forecast: per-school least-squares trend of yearly headcounts,
-  fitted with one grouped aggregation of running sums (no per-school Python).
 * staff_flow_projection: district staff counts carried forward through the
   observed year-to-year transition shares plus average entrants, one
   distributed join and aggregation per projected year.
@@ -30,38 +28,10 @@ from pyspark.sql import functions as F
 from staffscope.functions.calendar import academic_month_number, academic_year, age_on
 from staffscope.operators.dimensions import codes
 from staffscope.plans.context import Context
-from staffscope.plans.expansions import build_student_enrollment_years
 from staffscope.plans.staff_reports import say_with_org
 from staffscope.sources.scratch import stored
 
 
-# Enrollment forecast -------------------------------------------------------------
-
-def build_enrollment_forecast(ctx: Context) -> DataFrame:
-    """Next school year's distinct students per school from a linear trend of past years.
-
-    Years after the current one (future exits) are not history and are left
-    out. A school with one year of history is forecast flat.
-    """
-    y0 = ctx.current_school_year
-    history = (build_student_enrollment_years(ctx.whole_history).where(F.col("SchoolYearStart") <= y0)
-               .select("SchoolId", "SchoolYearStart", "StudentUSI").distinct()
-               .groupBy("SchoolId", "SchoolYearStart").agg(F.count(F.lit(1)).cast("double").alias("y"))
-               .withColumn("x", (F.col("SchoolYearStart") - y0).cast("double")))
-    fit = history.groupBy("SchoolId").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max_by("y", "x").alias("last_y"), F.max("SchoolYearStart").alias("LastYear"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    out = fit.withColumn("TrendPerYear", slope).withColumn(
-        "__intercept", (F.col("sy") - F.col("TrendPerYear") * F.col("sx")) / F.col("n"))
-    return out.select(
-        "SchoolId", F.lit(y0 + 1).alias("ForecastYear"), F.col("n").cast("int").alias("HistoryYears"),
-        "LastYear", F.col("last_y").cast("bigint").alias("LastStudents"), "TrendPerYear",
-        F.greatest(F.lit(0.0), F.col("__intercept") + F.col("TrendPerYear")).alias("ForecastStudents"))
-
-
 # Staff flow projection ---------------------------------------------------------
 
 def build_staff_flow_projection(ctx: Context, horizon: int = 5) -> DataFrame:
@@ -258,7 +228,6 @@ def _job(builder):
     return job
 
 
-enrollment_forecast = _job(build_enrollment_forecast)
 staff_flow_projection = _job(build_staff_flow_projection)
 staff_exit_model = _job(build_staff_exit_model)
 vacancy_duration_model = _job(build_vacancy_duration_model)

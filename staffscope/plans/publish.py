@@ -9,7 +9,8 @@ invisible.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from staffscope.plans.audits import build_quarantine_invalid_rows
 from staffscope.plans.context import Context
 from staffscope.plans.snapshots import (
-    build_population_demographics,
+    DEMOGRAPHICS_COLUMNS,
     build_staff_years,
     build_student_years,
     build_vacancy_months,
@@ -30,29 +31,51 @@ from staffscope.sources.store import TableStore, default_store_root
 from staffscope.sources.views import publish_view, scan_view
 
 
-def register_snapshot_views(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> list[str]:
-    """Register the four snapshots as session views so they answer ``spark.sql``.
+# What tells two rows of staff_years apart; its other columns follow from the dimensions.
+STAFF_YEAR_KEY = ["TeacherID", "EducationOrganizationId", "BeginDate", "EndDate", "SchoolYear"]
 
-    The demographics view is built from the staff and student views, as a
-    dashboard would stack them.
-    """
+
+def stacked_roster(spark: SparkSession) -> DataFrame:
+    """The combined roster, built from the published student and staff datasets."""
+    def population(rows: DataFrame, person: str, kind: str) -> DataFrame:
+        columns = {"ID": person} | {c: c for c in DEMOGRAPHICS_COLUMNS if c not in ("ID", "TypeOf")}
+        return project_tagged(rows, columns, "TypeOf", kind)
+
+    students = population(active_enrollment_filter(scan_view(spark, "student_years")), "StudentID", "Student")
+    staff = population(scan_view(spark, "staff_years"), "TeacherID", "Staff")
+    return distinct_roster(union_populations(students, staff), DEMOGRAPHICS_COLUMNS)
+
+
+def register_snapshot_views(spark: SparkSession, sf_dir: str, as_of: date | None = None) -> list[str]:
+    """Register the four snapshots as session views so they answer ``spark.sql``; nothing is written."""
     ctx = Context(spark, sf_dir, as_of)
     publish_view(build_staff_years(ctx), "staff_years")
     publish_view(build_student_years(ctx), "student_years")
     publish_view(build_vacancy_months(ctx), "vacancy_months")
-    students = project_tagged(
-        active_enrollment_filter(scan_view(spark, "student_years")),
-        {"ID": "StudentID", "Campus": "Campus", "District": "District", "SchoolYear": "SchoolYear",
-         "RaceEthnic": "RaceEthnic"}, "TypeOf", "Student")
-    staff = project_tagged(
-        scan_view(spark, "staff_years"),
-        {"ID": "TeacherID", "Campus": "Campus", "District": "District", "SchoolYear": "SchoolYear",
-         "RaceEthnic": "RaceEthnic"}, "TypeOf", "Staff")
-    publish_view(distinct_roster(union_populations(students, staff), list(students.columns)),
-                 "population_demographics")
+    publish_view(stacked_roster(spark), "population_demographics")
     return ["staff_years", "student_years", "vacancy_months", "population_demographics"]
 
 
+def refresh_datasets(ctx: Context, store: TableStore) -> dict[str, DataFrame]:
+    """Write the four datasets partitioned by school year, and register each under its name.
+
+    The roster is stacked on the staff and student datasets just published, so it costs
+    no second pass over the extracts and always agrees with them.
+    """
+    published = {}
+
+    def publish(name: str, df: DataFrame) -> None:
+        # Rows of one year are brought together, so that a year has few files; a large year is split.
+        path = store.write(name, df.hint("rebalance", "SchoolYear"), partition_by=["SchoolYear"])
+        published[name] = publish_view(ctx.spark.read.schema(df.schema).parquet(path).select(*df.columns), name)
+
+    publish("staff_years", build_staff_years(ctx))
+    publish("student_years", build_student_years(ctx))
+    publish("vacancy_months", build_vacancy_months(ctx))
+    publish("population_demographics", stacked_roster(ctx.spark))
+    return published
+
+
 def publish_snapshots(spark: SparkSession, sf_dir: str, as_of: date | None = None,
                       target: str | None = None) -> DataFrame:
     """Refresh the four snapshots for one as-of date as tables partitioned by school year.
@@ -60,21 +83,45 @@ def publish_snapshots(spark: SparkSession, sf_dir: str, as_of: date | None = Non
     Returns one row per (dataset, SchoolYear) written, with its row count,
     read back from the published tables.
     """
-    ctx = Context(spark, sf_dir, as_of)
-    store = TableStore(spark, target or default_store_root(spark, sf_dir, "published"))
-    datasets = {
-        "staff_years": build_staff_years(ctx),
-        "student_years": build_student_years(ctx),
-        "vacancy_months": build_vacancy_months(ctx),
-        "population_demographics": build_population_demographics(ctx),
-    }
-    summary = None
-    for name, df in datasets.items():
-        path = store.write(name, df, partition_by=["SchoolYear"])
-        written = (spark.read.parquet(path).groupBy("SchoolYear").agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(name).alias("dataset"), F.col("SchoolYear").cast("string"), "row_count"))
-        summary = written if summary is None else summary.unionByName(written)
-    return summary
+    store = TableStore(spark, target or default_store_root(spark, sf_dir, "snapshots"))
+    published = refresh_datasets(Context(spark, sf_dir, as_of), store)
+    return reduce(DataFrame.unionByName, [
+        df.groupBy("SchoolYear").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "SchoolYear", "row_count")
+        for name, df in published.items()])
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per SchoolYear: rows before and after, and how many whole rows came and went.
+
+    Both sides are bags: a row that is there twice more counts as two added.
+    """
+    rows = before.withColumn("Was", F.lit(1)).withColumn("Is", F.lit(0)).unionByName(
+        after.withColumn("Was", F.lit(0)).withColumn("Is", F.lit(1)))
+    copies = rows.groupBy(*before.columns).agg(F.sum("Was").alias("Was"), F.sum("Is").alias("Is"))
+    more = F.col("Is") - F.col("Was")
+    return copies.groupBy("SchoolYear").agg(
+        F.sum("Was").alias("RowsBefore"), F.sum("Is").alias("RowsAfter"),
+        F.sum(F.greatest(more, F.lit(0))).alias("RowsAdded"), F.sum(F.greatest(-more, F.lit(0))).alias("RowsRemoved"))
+
+
+def published_dataset_changes(spark: SparkSession, sf_dir: str, from_date: date | None = None, to_date: date | None = None,
+                              target: str | None = None) -> DataFrame:
+    """Refresh all datasets as of two dates and count what changed per dataset and school year.
+
+    Each refresh reads only what was recorded by its date. ``to_date`` is by default the
+    day of the latest recorded change, ``from_date`` thirty days before. The refresh of
+    ``to_date`` stays published.
+    """
+    to_date = Context(spark, sf_dir, to_date).as_of
+    from_date = from_date or to_date - timedelta(days=30)
+    store = TableStore(spark, target or default_store_root(spark, sf_dir, "snapshots"))
+    before, after = (refresh_datasets(Context(spark, sf_dir, day, extracts=Extracts(spark, sf_dir, recorded_until=day)), store)
+                     for day in (from_date, to_date))
+    for refresh in (before, after):
+        refresh["staff_years"] = refresh["staff_years"].select(*STAFF_YEAR_KEY).distinct()
+    return reduce(DataFrame.unionByName, [
+        row_changes(before[name], after[name]).select(F.lit(name).alias("dataset"), "SchoolYear", "RowsBefore", "RowsAfter", "RowsAdded", "RowsRemoved")
+        for name in after])
 
 
 def ingest_raw_extracts(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
@@ -128,5 +175,3 @@ def _load_summary(spark: SparkSession, ex: Extracts, curated_paths: dict[str, st
     return (union.groupBy("table_name")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
             .select("table_name", *SUMMARY_COLUMNS))
-
-

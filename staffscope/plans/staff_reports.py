@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffscope.functions.calendar import academic_year, age_on
-from staffscope.operators.dimensions import codes
+from staffscope.operators.dimensions import codes, collapse_race, staff_race_labels
 from staffscope.operators.retention import best_status_rank
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import (
@@ -405,26 +405,32 @@ def build_district_scorecard(ctx: Context) -> DataFrame:
                     F.coalesce("VacantPositions", F.lit(0)).alias("VacantPositions")))
 
 
+def labelled_student_years(ctx: Context) -> DataFrame:
+    """(SchoolId, SchoolYearStart, Race), one row per student, school and school year.
+
+    The label is the CodeValue of the student's race recorded against the school's district.
+    """
+    s = ctx.settings
+    parents = ctx.table("edorg").select(F.col("EducationOrganizationId").alias("SchoolId"),
+                                        F.col("LocalEducationAgencyId").alias("__lea"))
+    people = (build_student_enrollment_years(ctx).select("SchoolId", "SchoolYearStart", "StudentUSI").distinct()
+              .join(parents, "SchoolId", "left"))
+    labels = collapse_race(ctx.distinct("student_race"), ["StudentUSI", "EducationOrganizationId"], ctx.table("descriptor"),
+                           "CodeValue", s).select("StudentUSI", F.col("EducationOrganizationId").alias("__lea"), "RaceEthnic")
+    return (people.join(labels, ["StudentUSI", "__lea"], "left")
+            .select("SchoolId", "SchoolYearStart", F.coalesce("RaceEthnic", F.lit(s.no_label)).alias("Race")))
+
+
 def build_race_representation_gap(ctx: Context) -> DataFrame:
     """Race mix of staff against that of enrolled students per organization and year."""
     s = ctx.settings
     desc = ctx.table("descriptor")
     staff_people = build_staff_assignment_years(ctx).select("EducationOrganizationId", "SchoolYearStart", "StaffUSI").distinct()
-    from staffscope.operators.dimensions import collapse_race, staff_race_labels
     staff_labels = staff_race_labels(ctx.table("staff"), ctx.distinct("staff_race"), desc, s).select("StaffUSI", "RaceEthnic")
     staff_rows = (staff_people.join(staff_labels, "StaffUSI", "left")
                   .select(F.col("EducationOrganizationId").alias("__org"), "SchoolYearStart",
                           F.coalesce("RaceEthnic", F.lit(s.no_label)).alias("Race")))
-    parents = ctx.table("edorg").select(F.col("EducationOrganizationId").alias("SchoolId"),
-                                        F.col("LocalEducationAgencyId").alias("__lea"))
-    student_people = (build_student_enrollment_years(ctx).select("SchoolId", "SchoolYearStart", "StudentUSI").distinct()
-                      .join(parents, "SchoolId", "left"))
-    student_labels = collapse_race(ctx.distinct("student_race"), ["StudentUSI", "EducationOrganizationId"], desc,
-                                   "CodeValue", s).select("StudentUSI", F.col("EducationOrganizationId").alias("__lea"),
-                                                          F.col("RaceEthnic").alias("__label"))
-    student_rows = (student_people.join(student_labels, ["StudentUSI", "__lea"], "left")
-                    .select(F.col("SchoolId").alias("__org"), "SchoolYearStart",
-                            F.coalesce("__label", F.lit(s.no_label)).alias("Race")))
+    student_rows = labelled_student_years(ctx).withColumnRenamed("SchoolId", "__org")
     keys = ["__org", "SchoolYearStart"]
     st = staff_rows.groupBy(*keys, "Race").agg(F.count(F.lit(1)).alias("__sn"))
     su = student_rows.groupBy(*keys, "Race").agg(F.count(F.lit(1)).alias("__un"))

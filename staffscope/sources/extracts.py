@@ -9,7 +9,7 @@ Reads are lazy: column pruning and filters reach the Parquet scan.
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,17 @@ def _same_fields(actual: StructType, declared: StructType) -> bool:
 
 
 class Extracts:
-    """The raw tables of one extract folder."""
+    """The raw tables of one extract folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str, check_schema: bool = True):
+    With ``recorded_until``, changes recorded after that day are left out of the
+    versioned facts, so they read as they did then.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, check_schema: bool = True, recorded_until: date | None = None):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         self.check_schema = check_schema
+        self.recorded_until = recorded_until
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
@@ -51,6 +56,8 @@ class Extracts:
                     f"{self.path(table)}: expected {declared.simpleString()}, "
                     f"found {df.schema.simpleString()}"
                 )
+            if self.recorded_until is not None and table in FACT_TABLES:
+                df = df.where(F.col("LastModifiedDate") < F.expr(f"timestamp_ntz'{self.recorded_until + timedelta(days=1)}'"))
             self._frames[table] = df
         return self._frames[table]
 

@@ -64,7 +64,7 @@ def assert_same(df, folder: str, sql: str, limit: int = 5):
 
 
 JOB_MODULES = ["expansions", "snapshots", "current", "lookups", "staff_reports", "student_reports",
-               "vacancy_reports", "point_in_time", "audits"]
+               "vacancy_reports", "point_in_time", "audits", "equity"]
 
 
 def job(name: str):

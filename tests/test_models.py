@@ -13,32 +13,6 @@ from staffscope.plans.context import Context
 from staffscope.plans.reference_sql import reference_sql
 
 
-def test_enrollment_forecast_matches_least_squares(spark):
-    """The history is counted anew from the current enrollments, however long they run."""
-    ctx = Context(spark, sf_dir("0.01"))
-    y0 = ctx.current_school_year
-    year = lambda d: d.year - (d.month < 7)
-    students = {}
-    for r in ctx.current("enrollment").collect():
-        last = year(r.ExitWithdrawDate) if r.ExitWithdrawDate else y0
-        for y in range(year(r.EntryDate), min(last, y0) + 1):
-            students.setdefault(r.SchoolId, {}).setdefault(y, set()).add(r.StudentUSI)
-    got = {r["SchoolId"]: r["ForecastStudents"] for r in forecasts.build_enrollment_forecast(ctx).collect()}
-    assert got.keys() == students.keys()
-    for school, years in students.items():
-        xs = np.array([y - y0 for y in years], dtype=float)
-        ys = np.array([len(s) for s in years.values()], dtype=float)
-        want = ys[0] if len(xs) == 1 else np.polyval(np.polyfit(xs, ys, 1), 1.0)
-        assert abs(got[school] - max(0.0, want)) < 1e-6
-
-
-def test_long_enrollment_counts_in_the_current_year(spark, tmp_path):
-    changed = datetime(2026, 1, 31)
-    folder = write_extract(spark, str(tmp_path), enrollment=[(1, 5, date(2010, 9, 1), None, None, changed)])
-    row = forecasts.enrollment_forecast(spark, folder).first()
-    assert (row.HistoryYears, row.LastYear, row.LastStudents, row.ForecastStudents) == (16, 2025, 1, 1.0)
-
-
 def test_staff_exit_model_finds_an_effect_of_age(spark, tmp_path):
     """Made-up staff: those aged 60 or more leave within the year with chance 0.6, others with 0.05."""
     pick = random.Random(1)
