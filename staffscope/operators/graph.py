@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.sources.scratch import stored
+from staffscope.sources.scratch import discard, stored
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -22,14 +22,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = stored(both.groupBy(F.col("a").alias("vertex"))
                     .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
-        via_neighbours = (both.join(labels.withColumnRenamed("vertex", "b"), "b")
+        via_neighbours = (both.join(labels.select(F.col("vertex").alias("b"), "component"), "b")
                           .select(F.col("a").alias("vertex"), "component", F.lit(None).cast("long").alias("was")))
-        best = (labels.withColumn("was", F.col("component")).unionByName(via_neighbours).groupBy("vertex")
+        best = (labels.select("vertex", "component", F.col("component").alias("was")).unionByName(via_neighbours).groupBy("vertex")
                 .agg(F.min("component").alias("component"), F.max("was").alias("was")))
         parent = labels.select(F.col("vertex").alias("component"), F.col("component").alias("up"))
+        was = labels
         labels = stored(best.join(parent, "component", "left").select(
             "vertex", F.least("component", F.coalesce("up", "component")).alias("component"), "was"), "labels")
-        changed = labels.where(F.col("component") != F.col("was")).limit(1).count()
-        labels = labels.drop("was")
-        if not changed:
-            return labels
+        discard(was)
+        if labels.where(F.col("component") != F.col("was")).isEmpty():
+            discard(both)
+            return labels.drop("was")
