@@ -14,6 +14,11 @@
    are closer than to each other, are the ones that all others meet.
 4. Candidates are confirmed on the full sets, and confirmed links joined to
    components.
+5. Where many texts share a long notice, a bucket can hold two linked texts of which
+   neither is linked to its hubs. Members of buckets that still span several components
+   therefore meet once more, through their shingles: each set meets the smallest one that
+   holds the same shingle. Linked texts share shingles that few others have, or else only
+   common ones, and then both are at least as close to the smallest set that holds these.
 
 Documents with the same set are one vertex throughout, so exact copies never meet.
 """
@@ -31,7 +36,7 @@ from pyspark.sql import functions as F
 from staffscope.llm.tasks import limit_batches, slices
 from staffscope.llm.word_hashing import mix, shingle_sets
 from staffscope.operators.graph import connected_components
-from staffscope.sources.scratch import stored
+from staffscope.sources.scratch import discard, stored
 
 BINS, BAND = 128, 4
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
@@ -80,18 +85,43 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "shingles"])
 
 
-def candidate_pairs(vertices: DataFrame) -> DataFrame:
-    """(a, b) with a < b: members of a shared bucket and the hubs of its star."""
+def bucket_members(vertices: DataFrame) -> DataFrame:
+    """(bucket, vertex, size) of the buckets with several members."""
     named = vertices.select("vertex", F.explode("buckets").alias("bucket"))
     shared = named.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(named.join(shared, "bucket"), "bucket-members")
+    return stored(named.join(shared, "bucket"), "bucket-members")
+
+
+def _met(stars: DataFrame) -> DataFrame:
+    """(a, b) with a < b of the distinct pairs of ``vertex`` and ``hub``."""
+    return (stars.where("vertex != hub")
+            .select(F.least("vertex", "hub").alias("a"), F.greatest("vertex", "hub").alias("b")).distinct())
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """(a, b) with a < b: members of a shared bucket and the hubs of its star."""
     company = members.groupBy("vertex").agg(F.sum("size").alias("company"))
     hubs = members.join(company, "vertex").groupBy("bucket").agg(
         F.max(F.struct("company", (-F.col("vertex")).alias("rank"), "vertex")).getField("vertex").alias("central"),
         F.max(F.struct(F.xxhash64("vertex", "bucket").alias("rank"), "vertex")).getField("vertex").alias("random"))
-    stars = members.join(hubs, "bucket").select("vertex", F.explode(F.array("central", "random")).alias("hub"))
-    return (stars.where("vertex != hub")
-            .select(F.least("vertex", "hub").alias("a"), F.greatest("vertex", "hub").alias("b")).distinct())
+    return _met(members.join(hubs, "bucket").select("vertex", F.explode(F.array("central", "random")).alias("hub")))
+
+
+def pairs_left_open(rows: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """(a, b) with a < b: members of buckets that span components, and the smallest set with one of their shingles."""
+    placed = members.where("size > 2").join(components, "vertex", "left").withColumn("component", F.coalesce("joined", "vertex"))
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    wanted = placed.join(spread, "bucket", "left_semi").select(F.col("vertex").alias("doc_id"), "component").distinct()
+    sets = stored(rows.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles array<bigint>"), "open-sets")
+    held = sets.select(F.col("doc_id").alias("vertex"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # Stored, so that the many holders of a common shingle can be dealt to several tasks.
+    hubs = stored(held.groupBy("shingle").agg(F.min(F.struct("size", "vertex")).alias("least"), F.count(F.lit(1)).alias("holders"))
+                  .where("holders > 1").select("shingle", F.col("least.vertex").alias("hub")), "shingle-hubs")
+    pairs = _met(held.join(hubs, "shingle"))
+    ends = wanted.select("doc_id", "component")
+    pairs = stored(pairs.join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b").where("of_a != of_b").select("a", "b"), "open-pairs")
+    discard(sets, hubs)
+    return pairs
 
 
 def _plausible(percent: int):
@@ -106,6 +136,25 @@ def _plausible(percent: int):
     return keep
 
 
+def confirmed_links(rows: DataFrame, vertices: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets have ``percent`` of their union in common."""
+    ends = vertices.select("vertex", "n_shingles", "signature")
+    pairs = (pairs.join(ends.toDF("a", "size_a", "sig_a"), "a").join(ends.toDF("b", "size_b", "sig_b"), "b")
+             .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+    pairs = stored(pairs.mapInArrow(_plausible(percent), "a bigint, b bigint"), "near-candidates")
+
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
+    sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles array<bigint>")
+    sets = stored(sets.dropDuplicates(["doc_id"]), "near-sets")
+    # Compared row by row in the JVM: batches of pairs of long documents' sets would fill a Python worker.
+    links = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+             .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
+             .where(F.col("common") * 100 >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b"))
+    links = stored(links, "near-links")
+    discard(pairs, wanted, sets)
+    return links
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """For every row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -114,7 +163,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     count as a-z. A text of fewer than five words has its whole word sequence as
     its one shingle. Texts without words, null ones included, are linked with
     nothing. The component's smallest doc_id is kept. Rows without a doc_id stay
-    alone; rows that repeat a doc_id each give a row. Other columns play no part.
+    alone; rows that repeat a doc_id each give a row. An empty table gives no rows.
+    Texts are read whole, however long. Other columns play no part.
     """
     limit_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -124,22 +174,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     vertices = (filled.join(smallest.select("vertex"), F.col("doc_id") == F.col("vertex"))
                 .select("vertex", "n_shingles", "signature", "buckets"))
 
-    ends = vertices.select("vertex", "n_shingles", "signature")
-    pairs = (candidate_pairs(vertices)
-             .join(ends.toDF("a", "size_a", "sig_a"), "a").join(ends.toDF("b", "size_b", "sig_b"), "b")
-             .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-    pairs = stored(pairs.mapInArrow(_plausible(percent), "a bigint, b bigint"), "near-candidates")
-
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
-    sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles array<bigint>")
-    sets = stored(sets.dropDuplicates(["doc_id"]), "near-sets")
-    # Compared row by row in the JVM: batches of pairs of long documents' sets would fill a Python worker.
-    links = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-             .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-             .where(F.col("common") * 100 >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b"))
+    members = bucket_members(vertices)
+    links = confirmed_links(rows, vertices, candidate_pairs(members), percent)
     components = connected_components(links, "a", "b").withColumnRenamed("component", "joined")
-
-    found = smallest.join(components, "vertex", "left").select("set_id", F.coalesce("joined", "vertex").alias("joined"))
+    late = confirmed_links(rows, vertices, pairs_left_open(rows, members, components), percent)
+    discard(members)
+    # Late links join whole components, so only these are followed again.
+    joined = late.join(components.toDF("a", "of_a"), "a", "left").join(components.toDF("b", "of_b"), "b", "left")
+    merged = connected_components(joined.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")), "a", "b")
+
+    found = (smallest.join(components, "vertex", "left").withColumn("joined", F.coalesce("joined", "vertex"))
+             .join(merged.toDF("joined", "merged"), "joined", "left").select("set_id", F.coalesce("merged", "joined").alias("joined")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("joined", "doc_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))

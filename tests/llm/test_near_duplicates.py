@@ -58,3 +58,21 @@ def test_missing_and_repeated_ids(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_links_inside_a_large_group_that_is_not_linked(spark):
+    """Texts around one notice: similar, but under the limit, apart from planted pairs that share more."""
+    notice = prose(1, 600)
+    texts, pairs = [], set()
+    for number in range(1_200):
+        texts.append([*notice, *(f"own{number}x{i}" for i in range(62))])
+    for number in range(100):
+        extra = [f"both{number}x{i}" for i in range(18 + number % 5)]
+        for text in texts[2 * number:2 * number + 2]:
+            text[600:600 + len(extra)] = extra
+        pairs.add((2 * number, 2 * number + 1))
+    found = near_duplicates(documents(spark, [" ".join(t) for t in texts])).collect()
+    shingles = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    assert all(100 * len(shingles[a] & shingles[b]) >= 85 * len(shingles[a] | shingles[b]) for a, b in pairs)
+    assert 100 * len(shingles[0] & shingles[2]) < 85 * len(shingles[0] | shingles[2])
+    assert {(r.component_id, r.doc_id) for r in found if not r.kept} == pairs
