@@ -13,7 +13,8 @@ micro-batch with ``foreachBatch``:
 
 Progress is checkpointed by Structured Streaming; a batch replayed after a
 failure is merged again into state that may already contain it, which
-changes nothing, so rows are neither lost nor counted twice.
+changes nothing, so rows are neither lost nor counted twice. Progress belongs to
+the extract, not to its path: a replaced extract is read from the beginning.
 
 The state is rewritten per batch; on a cluster with a transactional table
 format (Delta Lake, Apache Iceberg) the same merge would be a MERGE INTO of
@@ -56,8 +57,17 @@ def _run(stream: DataFrame, apply_batch, checkpoint: str, name: str) -> None:
     query.awaitTermination()
 
 
+def _source_identity(spark: SparkSession, source: str) -> str:
+    """``source`` with its oldest file, which stays while files are added and goes when the extract is replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = [f for f in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+             if f.isFile() and f.getPath().getName()[0] not in "._"]
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default=())
+    return "|".join(map(str, (source, *oldest)))
+
+
 def _locations(spark: SparkSession, source: str, name: str, target: str | None) -> tuple[TableStore, str]:
-    root = target or default_store_root(spark, source, f"streams/{name}")
+    root = target or default_store_root(spark, _source_identity(spark, source), f"streams/{name}")
     return TableStore(spark, f"{root}/state"), f"{root}/checkpoint"
 
 

@@ -38,6 +38,22 @@ def test_assignment_stream_equals_upsert_and_survives_restart(spark, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_replaced_extract_is_read_anew(spark, tmp_path):
+    """Progress goes on while files are added, and starts again once the extract is another one."""
+    rows = spark.read.parquet(f"{sf_dir('0.001')}/staff_assignment.parquet").limit(9).collect()
+    schema, path = spark.read.parquet(f"{sf_dir('0.001')}/staff_assignment.parquet").schema, f"{tmp_path}/staff_assignment.parquet"
+
+    def streamed(part, mode):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode(mode).parquet(path)
+        return rows_of_spark(changes.assignment_change_stream(spark, str(tmp_path)))
+
+    def current(part):
+        return rows_of_spark(current_versions(spark.createDataFrame(part, schema), "staff_assignment"))
+    assert streamed(rows[:3], "overwrite") == current(rows[:3])
+    assert streamed(rows[3:5], "append") == current(rows[:5])
+    assert streamed(rows[5:], "overwrite") == current(rows[5:])
+
+
 def test_vacancy_stream_equals_batch(spark, tmp_path):
     folder = sf_dir("0.001")
     src = _split(spark, folder, "open_position", str(tmp_path / "src"), 3, 2)
