@@ -102,6 +102,17 @@ def build_open_positions_as_of(ctx: Context, on_date: date | None = None) -> Dat
                     F.datediff(d, F.col("DatePosted")).alias("DaysOpen")))
 
 
+def filled_postings(ctx: Context) -> DataFrame:
+    """Current postings with both dates that ended filled."""
+    filled = (ctx.table("descriptor").where(F.col("CodeValue") == "Filled")
+              .select(F.col("DescriptorId").alias("__fid")))
+    return (ctx.current("open_position")
+            .where(F.col("DatePosted").isNotNull() & F.col("DatePostingRemoved").isNotNull())
+            .join(filled, F.col("PostingResultDescriptorId") == F.col("__fid"), "inner")
+            .select("EducationOrganizationId", "StaffClassificationDescriptorId", "RequisitionNumber",
+                    "DatePosted", "DatePostingRemoved"))
+
+
 def _fill_matches(ctx: Context, grace_days: int) -> DataFrame:
     """Each filled posting matched to the first assignment that began at its organization and
     classification between posting and removal plus ``grace_days``.
@@ -119,12 +130,7 @@ def _fill_matches(ctx: Context, grace_days: int) -> DataFrame:
     when that assignment begins by the removal date plus the grace period.
     """
     group = ["EducationOrganizationId", "StaffClassificationDescriptorId"]
-    filled = (ctx.table("descriptor").where(F.col("CodeValue") == "Filled")
-              .select(F.col("DescriptorId").alias("__fid")))
-    postings = (ctx.current("open_position")
-                .where(F.col("DatePosted").isNotNull() & F.col("DatePostingRemoved").isNotNull())
-                .join(filled, F.col("PostingResultDescriptorId") == F.col("__fid"), "inner")
-                .select(*group, "RequisitionNumber", "DatePosted", "DatePostingRemoved"))
+    postings = filled_postings(ctx)
     posting_days = postings.select(*group, F.col("DatePosted").alias("__at")).distinct().select(
         *group, "__at", F.lit(1).alias("__kind"),
         F.lit(None).cast("struct<BeginDate:date,StaffUSI:bigint>").alias("__cand"))
