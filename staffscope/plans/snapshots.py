@@ -36,7 +36,7 @@ from staffscope.functions.labels import (
 from staffscope.operators.dimensions import codes, collapse_staff_race, collapse_student_race, decode_descriptor
 from staffscope.operators.expand import expand_years
 from staffscope.operators.filters import active_enrollment_filter
-from staffscope.operators.retention import retention_status
+from staffscope.operators.retention import places_by_year, status_of
 from staffscope.operators.sets import distinct_roster, project_tagged, union_populations
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import (
@@ -163,10 +163,16 @@ def build_staff_years(ctx: Context, strict: bool = False) -> DataFrame:
                        .join(codes(desc, "ShortDescription", "CredentialType"),
                              F.col("TeachingCredentialDescriptorId") == F.col("DescriptorId"), "left")
                        .select(F.col("StaffUSI").alias("__cred_staff"), "CredentialType"))
+        # Next-year places come from the lean person-organization-year rows,
+        # not from the bridge-multiplied ones.
+        places = places_by_year(_staff_lean_years(ctx), "StaffUSI", "SchoolYearStart", "Campus", "District")
+        # All joins run on intervals; expanding them into years is the last step.
         pairs = (
             _staff_pairs(ctx)
+            .join(staff_org_profile(ctx), "EducationOrganizationId", "left")
             .join(staff, "StaffUSI", "left")
             .join(_staff_race(ctx), "StaffUSI", "left")
+            .join(places, "StaffUSI", "left")
             .join(subjects, (F.col("StaffUSI") == F.col("__sub_staff"))
                   & (F.col("EducationOrganizationId") == F.col("__sub_school")), "left")
             .withColumn("__subject_id", F.explode_outer("__subject_ids"))
@@ -175,7 +181,7 @@ def build_staff_years(ctx: Context, strict: bool = False) -> DataFrame:
             .join(credentials, F.col("__staff_id") == F.col("__cred_staff"), "left")
         )
         pairs = decode_assignment_type(pairs, desc)
-        years = _expand_staff(ctx, pairs).join(staff_org_profile(ctx), "EducationOrganizationId", "left")
+        years = _expand_staff(ctx, pairs)
         y = F.col("SchoolYearStart")
         rows = years.select(
             F.col("StaffUSI").alias("TeacherID"),
@@ -196,14 +202,12 @@ def build_staff_years(ctx: Context, strict: bool = False) -> DataFrame:
             "FirstName", "LastSurname", "YearsOfPriorTeachingExperience", "BirthDate",
             new_hire_flag("BeginDate", y, s).alias("NewHire"),
             near_retirement_flag("BirthDate", y, s).alias("NearRetirement"),
+            F.try_element_at("__places", y).alias("__following"),
         )
-        # Next-year places come from the lean person-organization-year rows,
-        # not from the bridge-multiplied ones.
-        places = _staff_lean_years(ctx).select(
-            F.col("StaffUSI").alias("TeacherID"), "SchoolYearStart", "Campus", "District")
-        classified = retention_status(rows.withColumn("__exits", F.col("nonRetentionYear").isNotNull()),
-                                      "TeacherID", "SchoolYearStart", "Campus", "District", "__exits",
-                                      places_from=places, strict=strict)
+        following = F.col("__following")
+        status = status_of(following["__next_campuses"], following["__next_districts"], following["__next_rows"],
+                           "TeacherID", "Campus", "District", "__exits", strict)
+        classified = rows.withColumn("__exits", F.col("nonRetentionYear").isNotNull()).withColumn("RetentionStatus", status)
         return classified.select(*STAFF_YEARS_COLUMNS)
     return ctx.memo(f"staff_years:{strict}", build)
 

@@ -37,6 +37,18 @@ def test_snapshot_plans_stay_in_the_jvm(spark, fn):
         assert bad not in plan, bad
 
 
+def test_staff_years_are_not_shuffled_after_the_expansion(spark):
+    thresholds = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in thresholds:
+        spark.conf.set(name, "-1")
+    try:
+        above, expansion, below = _plan(snapshots.build_staff_years(Context(spark, sf_dir("0.001")))).partition("Generate explode(sequence(")
+    finally:
+        for name in thresholds:
+            spark.conf.unset(name)
+    assert expansion and "Exchange" not in above and "Exchange" in below
+
+
 @pytest.mark.parametrize("name", [n for n in available() if not n.endswith("_upsert")])
 def test_no_unkeyed_joins_or_global_windows(spark, name):
     folder = sf_dir("0.001")
