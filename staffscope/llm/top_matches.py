@@ -6,7 +6,9 @@ lists from the end that its own component favours and scores each vector it meet
 in full. What the lists show at the reached depth bounds the score of every vector
 not met yet; once this bound falls below the k-th best score, the block is done.
 
-Every block meets every block of queries, and the best of each block are merged.
+Every block meets every group of queries, and the best of each block are merged.
+The queries are copied to the blocks, which are far larger, so each block is moved
+once and searched by itself.
 The query set is a stated share of the rows, so no step pairs all rows with all.
 """
 
@@ -96,15 +98,18 @@ def top_matches(vectors: DataFrame, is_query: Column | None = None, k: int = 5)
     (by default a vec_id divisible by 50); candidates are all rows but those with
     the query's own id. Vectors that are null or hold null or non-finite
     components take no part, nor do rows without a vec_id; shorter vectors count
-    as filled up with zeros. Scores are exact while they stay below 2^53.
+    as filled up with zeros. Scores are exact while they stay below 2^53. Rows that
+    repeat a vec_id are candidates of their own, and the matches of repeated queries
+    are ranked together. An empty table gives no rows; other columns play no part.
     """
     rows = whole_vectors(vectors)
     queries = rows.where(F.col("vec_id") % 50 == 0 if is_query is None else is_query)
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     queries = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group")).agg(
         F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("queries"))
-    blocks = stored(rows.mapInArrow(_blocks, BLOCK_SCHEMA), "vector-blocks")
-    pairs = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(queries, "group").drop("group")
+    blocks = stored(rows.mapInArrow(_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
+    copies = blocks.select("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")).join(queries, "group").drop("group")
+    pairs = blocks.join(copies, "block").drop("block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

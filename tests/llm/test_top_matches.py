@@ -65,3 +65,9 @@ def test_search_stops_before_the_end_of_the_lists():
     order = np.lexsort((np.arange(4_000), -vectors.sum(axis=1)))[:5]
     assert found == [(int(vectors[i].sum()), int(i)) for i in order]
     assert 0 < Counting.read < 1_000
+
+
+def test_rows_that_repeat_an_id(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (1, [3.0]), (2, [2.0]), (2, [1.0])]
+    got = [tuple(r)[1:] for r in top_matches(table(spark, rows), k=3).orderBy("rank").collect()]
+    assert got == [(1, 1, 3 << 16), (2, 1, 3 << 16), (3, 2, 2 << 16)]
