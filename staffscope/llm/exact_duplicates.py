@@ -1,11 +1,13 @@
 """Exact duplicate documents, found by content-defined chunk recipes.
 
 Each text is cut into chunks where its own bytes say so, so equal passages give
-equal chunks wherever they stand. A chunk is known by the SHA-256 digest of its
-bytes, which stands for these bytes alone, and a text by its recipe, the ordered
-list of its chunks' identifiers. Equal recipes mean equal texts. Only recipes
-(about 32 bytes for 2,500 bytes of text) are shuffled, grouped and compared;
-long texts never leave the task that reads them.
+equal chunks wherever they stand. Distinct chunks are gathered in one table, where
+each gets a short identifier, the beginning of its SHA-256 digest. The table shows
+whether an identifier stands for one chunk alone; where it does not, the whole
+digests are used. A text is known by its recipe, the ordered list of its chunks'
+identifiers, and equal recipes mean equal texts. Only digests and recipes (about 40
+bytes for 2,500 bytes of text) are shuffled, grouped and compared; long texts never
+leave the task that reads them.
 
 Copies are counted and their kept row chosen by a grouped aggregation, which
 sums up within each task first, so a text that fills a third of the corpus
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.llm.tasks import limit_batches, slices
@@ -31,7 +33,8 @@ LEAST_CHUNK = 512
 CUT_BITS = 11
 _WINDOW = 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-RECIPE_SCHEMA = "doc_id bigint, n_bytes bigint, text_sha256 string, recipe binary"
+IDENTIFIER_BYTES = 8
+CHUNK_SCHEMA = "doc_id bigint, n_bytes bigint, text_sha256 string, chunks array<binary>"
 
 
 def cut_points(data: np.ndarray) -> list[int]:
@@ -52,25 +55,41 @@ def chunk_ends(cuts: list[int], begin: int, end: int) -> list[int]:
     return [*ends, end] if end > begin else []
 
 
-def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         cuts, view = cut_points(data), memoryview(np.ascontiguousarray(data))
-        digests, recipes = [], []
+        digests, chunks = [], []
         for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             whole = hashlib.sha256(view[begin:end])
             digests.append(whole.hexdigest())
             ends = chunk_ends(cuts, begin, end)
-            recipes.append(whole.digest() if len(ends) == 1 else b"".join(
-                hashlib.sha256(view[a:b]).digest() for a, b in zip([begin, *ends], ends, strict=False)))
+            chunks.append([whole.digest()] if len(ends) == 1 else [
+                hashlib.sha256(view[a:b]).digest() for a, b in zip([begin, *ends], ends, strict=False)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(digests, pa.string()), pa.array(recipes, pa.binary())],
-            names=["doc_id", "n_bytes", "text_sha256", "recipe"])
+            [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(digests, pa.string()), pa.array(chunks, pa.list_(pa.binary()))],
+            names=["doc_id", "n_bytes", "text_sha256", "chunks"])
 
 
-def chunk_recipes(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, text_sha256, recipe) of every row."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_recipes, RECIPE_SCHEMA)
+def text_chunks(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, text_sha256, chunks) of every row; chunks are the digests of its chunks in order."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_chunks, CHUNK_SCHEMA)
+
+
+def with_recipes(texts: DataFrame, identifier_bytes: int = IDENTIFIER_BYTES) -> DataFrame:
+    """Adds ``recipe``, the identifiers of the row's chunks.
+
+    Identifiers that several distinct chunks share are gathered on the driver. With eight
+    bytes, 100 TB of different texts (4 * 10^10 chunks) have about 40 of them.
+    """
+    def identifier(digest: Column) -> Column:
+        return F.substring(digest, 1, identifier_bytes)
+
+    distinct = texts.select(F.explode("chunks").alias("digest")).distinct()
+    shared = [r.id for r in distinct.groupBy(identifier(F.col("digest")).alias("id")).agg(F.count(F.lit(1)).alias("chunks")).where("chunks > 1").collect()]
+    short = F.transform("chunks", identifier)
+    unclear = F.exists("chunks", lambda digest: identifier(digest).isin(shared)) if shared else F.lit(False)
+    return texts.withColumn("recipe", F.when(unclear, F.col("chunks")).otherwise(short))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -80,10 +99,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     empty texts are copies of each other. Of equal texts the row with the
     largest doc_id stays. A row without a doc_id stays only if none of its
     copies has one. Rows that repeat a doc_id and its text each get a row and
-    count in group_size. Other columns of ``docs`` play no part.
+    count in group_size. Other columns of ``docs`` play no part. Texts of any length
+    are read whole; an empty table gives no rows.
     """
     limit_batches(docs.sparkSession)
-    rows = stored(chunk_recipes(docs), "recipes")
+    rows = with_recipes(stored(text_chunks(docs), "text-chunks"))
     groups = stored(rows.groupBy("recipe").agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies"))
                     .where("copies > 1"), "copied-recipes")
     keep_id = F.when(F.col("copies") > 1, F.col("last")).otherwise(F.col("doc_id"))

@@ -4,7 +4,7 @@ import random
 import numpy as np
 
 from corpus_rows import ODD_TEXTS, documents, prose, with_clashes
-from staffscope.llm.exact_duplicates import LEAST_CHUNK, chunk_ends, cut_points, exact_duplicates
+from staffscope.llm.exact_duplicates import LEAST_CHUNK, chunk_ends, cut_points, exact_duplicates, text_chunks, with_recipes
 
 
 def expected(rows):
@@ -49,3 +49,17 @@ def test_chunks_follow_the_content():
         assert ends[-1] == len(data) and min(np.diff([0, *ends])[:-1]) >= LEAST_CHUNK
         chunks.append({data[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)})
     assert len(chunks[0] & chunks[1]) >= len(chunks[0]) - 2
+
+
+def test_shared_identifiers_are_told_apart(spark):
+    texts = [f"text {i % 400}" for i in range(1_000)] + [" ".join(prose(i % 3, 3_000)) for i in range(6)]
+    chunks = text_chunks(documents(spark, texts)).cache()
+    assert chunks.selectExpr("explode(chunks) c").distinct().count() > 256
+    for size in (1, 8):
+        recipes = with_recipes(chunks, identifier_bytes=size).collect()
+        by_recipe, by_text = {}, {}
+        for row in recipes:
+            by_recipe.setdefault(tuple(map(bytes, row.recipe)), set()).add(row.doc_id)
+            by_text.setdefault(texts[row.doc_id], set()).add(row.doc_id)
+        assert sorted(map(sorted, by_recipe.values())) == sorted(map(sorted, by_text.values()))
+        assert any(len(r.recipe[0]) == 32 for r in recipes) == (size == 1)
