@@ -7,8 +7,8 @@ outside the vocabulary. Batches are encoded by the library's own threads.
 
 The rebuilt model is verified against the sentencepiece library on every
 distinct unit of text (see ``text_units``) before its ids are used. The two
-differ only where a piece overlaps itself, as in long runs of one letter; there
-the ids of the sentencepiece library are taken.
+differ only where a piece overlaps itself, as in long runs of blanks; such a
+unit, and no other, takes the ids of the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -99,6 +99,8 @@ class PieceCodec:
         self.library = library_tokenize(rebuild(model, begins_text=False), self.sizes, rebuild(model))
         model.normalizer_spec.add_dummy_prefix = False
         self.of_parts = SentencePieceProcessor(model_proto=model.SerializeToString())
+        # Distinct units so far whose ids the rebuilt model got wrong.
+        self.mended = 0
         self.units = UnitTokenizer(self._verified, space=ONLY_BLANK)
 
     def _verified(self, units: list[str], begins_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +112,11 @@ class PieceCodec:
         wanted = np.fromiter((i for found in expected for i in found), np.int32)
         if len(wanted) == len(ids) and (wanted == ids).all():
             return ids, sizes
-        return wanted, np.fromiter(map(len, expected), np.int64, len(units))
+        ends = np.cumsum(sizes)
+        own = [ids[end - size:end] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+        mended = [mine if np.array_equal(mine, right) else np.array(right, np.int32) for mine, right in zip(own, expected, strict=True)]
+        self.mended += sum(a is not b for a, b in zip(own, mended, strict=True))
+        return np.concatenate(mended), np.fromiter(map(len, mended), np.int64, len(units))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(token ids of all rows, offsets of each row's tokens)."""

@@ -1,10 +1,11 @@
 import os
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from corpus_rows import documents, odd_texts, prose, with_clashes
-from staffscope.llm.piece_codec import decode_pieces, encode_pieces, read_model, rebuild
+from staffscope.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces, read_model, rebuild
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -46,7 +47,6 @@ def test_unigram_models_keep_scores_and_byte_fallback():
 
 
 def test_models_that_change_texts_are_refused(tmp_path):
-    from staffscope.llm.piece_codec import PieceCodec
     model = read_model(FILE)
     model.normalizer_spec.remove_extra_whitespaces = True
     path = tmp_path / "changed.model"
@@ -58,3 +58,12 @@ def test_models_that_change_texts_are_refused(tmp_path):
 def test_rows_without_id_and_no_rows(spark):
     assert [r.n_tokens for r in encode_pieces(documents(spark, [None, ""], [None, None])).collect()] == [0, 0]
     assert encode_pieces(documents(spark, [])).collect() == []
+
+
+def test_only_units_that_differ_are_mended():
+    codec = PieceCodec(FILE)
+    library = SentencePieceProcessor(model_file=FILE)
+    for texts, differ in (([" ".join(prose(3, 500))], False), ([" ".join(prose(5, 500)), *["a" + " " * n + "b" for n in range(3, 40)]], True)):
+        ids, offsets = codec.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == library.encode(texts)
+        assert (0 < codec.mended < 40) if differ else codec.mended == 0
