@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus_rows import ODD_TEXTS, components, documents, prose, with_clashes
+from staffscope.llm import similar_lines as module
 from staffscope.llm.similar_lines import similar_lines, within_edits, without_repeated_lines
 
 
@@ -55,6 +56,29 @@ def test_equals_comparing_all_lines(spark, edits):
     assert {r.doc_id: (r.n_lines, r.repeated_lines) for r in got} == expected(texts, edits, 24)
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_lines_with_a_common_beginning_equal_comparing_all(spark, monkeypatch, edits):
+    """With every shared segment treated as crowded, no near line is lost; rules of few different bytes included."""
+    monkeypatch.setattr(module, "CROWDED_PAIRS", 0)
+    pick = random.Random(edits)
+    tails = [" ".join(prose(i, 2)) for i in range(30)]
+    lines = ["All rights to this text belong to " + edited(pick.choice(tails), pick) for _ in range(150)]
+    lines += [edited(sign * pick.randint(24, 30), pick) for sign in "-=" for _ in range(12)]
+    lines += [edited("ab" * 13, pick) for _ in range(10)]
+    pick.shuffle(lines)
+    texts = ["\n".join(lines[i:i + 3]) for i in range(0, len(lines), 3)]
+    got = similar_lines(documents(spark, texts), edits, 24).collect()
+    assert {r.doc_id: (r.n_lines, r.repeated_lines) for r in got} == expected(texts, edits, 24)
+
+
+def test_very_long_lines_and_repeated_ids(spark):
+    """Rows that repeat a doc_id are one document, and a line of 200,000 bytes is compared whole."""
+    long = "".join(prose(1, 60_000))[:200_000]
+    texts = [long, "x" + long[:-1], long[:100_000] + "-----" + long[100_000:], "this line stands here twice"]
+    got = similar_lines(documents(spark, texts + texts[3:], [0, 1, 2, 3, 3])).collect()
+    assert {r.doc_id: r.repeated_lines for r in got} == {0: [], 1: [0], 2: [], 3: []}
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.binary(max_size=12), st.binary(max_size=12), st.integers(0, 5))
 def test_banded_distance_is_exact(one, two, edits):
