@@ -177,7 +177,10 @@ def within_edits(one: bytes, two: bytes, edits: int) -> bool:
     One bit stands for each of the 2 edits + 1 cells of a column that such a path
     can cross; all cells of a column are computed together from the last column's.
     The distance is followed down the band's lower edge, then along the last row.
+    Other cells of the column are at most 2 edits lower, so 3 edits end the search.
     """
+    same = next((place for place, (a, b) in enumerate(zip(one, two)) if a != b), min(len(one), len(two)))
+    one, two = one[same:], two[same:]
     if len(one) > len(two):
         one, two = two, one
     if len(two) - len(one) > edits:
@@ -198,6 +201,8 @@ def within_edits(one: bytes, two: bytes, edits: int) -> bool:
         else:
             distance += bool(rise & last) - bool(fall & last)
             last >>= 1
+        if distance > 3 * edits:
+            return False
         up, down = (fall | ~(level >> 1 | rise)) & full, level >> 1 & rise
     return distance <= edits
 
