@@ -18,7 +18,7 @@ from staffscope.functions.calendar import academic_year
 from staffscope.functions.text import normalize_name
 from staffscope.operators.graph import connected_components
 from staffscope.operators.intervals import merge_spans
-from staffscope.operators.versions import version_history
+from staffscope.operators.versions import current_versions, version_history
 from staffscope.plans.context import Context
 from staffscope.plans.expansions import ASSIGNMENT_KEY, ENROLLMENT_KEY, POSTING_KEY
 from staffscope.sources.schemas import FACT_TABLES
@@ -300,7 +300,7 @@ def build_assignment_change_history(ctx: Context) -> DataFrame:
 
 def build_enrollment_spans_merged(ctx: Context) -> DataFrame:
     """Each student's overlapping or back-to-back enrollments at one school merged into spans."""
-    cur = ctx.current("enrollment").where(
+    cur = current_versions(ctx.table("enrollment"), "enrollment", together=["StudentUSI", "SchoolId"]).where(
         F.col("ExitWithdrawDate").isNull() | (F.col("ExitWithdrawDate") >= F.col("EntryDate")))
     return (merge_spans(cur, ["StudentUSI", "SchoolId"], "EntryDate", "ExitWithdrawDate", gap_days=1)
             .withColumnRenamed("Members", "Enrollments"))

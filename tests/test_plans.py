@@ -49,6 +49,11 @@ def test_staff_years_are_not_shuffled_after_the_expansion(spark):
     assert expansion and "Exchange" not in above and "Exchange" in below
 
 
+def test_enrollment_spans_sort_small_partitions_after_one_shuffle(spark):
+    above, shuffle, below = _plan(audits.build_enrollment_spans_merged(Context(spark, sf_dir("0.001")))).partition("Exchange")
+    assert shuffle and "Window" in above and "Exchange" not in below and "Sort" not in below
+
+
 @pytest.mark.parametrize("name", [n for n in available() if not n.endswith("_upsert")])
 def test_no_unkeyed_joins_or_global_windows(spark, name):
     folder = sf_dir("0.001")
