@@ -47,3 +47,14 @@ def test_stacked_roster_equals_the_one_from_the_extracts(spark, tmp_path):
     roster = rows_of_spark(TableStore(spark, str(tmp_path)).read("population_demographics").select(*snapshots.DEMOGRAPHICS_COLUMNS))
     assert roster == rows_of_spark(snapshots.population_demographics(spark, folder, target=str(tmp_path / "own")))
     assert Counter(r[3] for r in roster.elements()) == {r.SchoolYear: r.row_count for r in counts if r.dataset == "population_demographics"}
+
+
+def test_datasets_are_written_without_another_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = {}, TableStore.write
+
+    def watched(self, table, df, partition_by=None):
+        plans[table] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, table, df, partition_by)
+    monkeypatch.setattr(TableStore, "write", watched)
+    publish.publish_snapshots(spark, sf_dir("0.001"), target=str(tmp_path))
+    assert len(plans) == 4 and not any(p.startswith("Rebalance") for p in plans.values())
