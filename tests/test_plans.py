@@ -54,6 +54,11 @@ def test_enrollment_spans_sort_small_partitions_after_one_shuffle(spark):
     assert shuffle and "Window" in above and "Exchange" not in below and "Sort" not in below
 
 
+def test_distinct_rows_are_found_after_they_are_dealt_out(spark):
+    below = _plan(Context(spark, sf_dir("0.001")).distinct("student_race")).partition("Exchange")[2]
+    assert below and "Aggregate" not in below
+
+
 @pytest.mark.parametrize("name", [n for n in available() if not n.endswith("_upsert")])
 def test_no_unkeyed_joins_or_global_windows(spark, name):
     folder = sf_dir("0.001")
