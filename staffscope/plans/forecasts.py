@@ -155,6 +155,9 @@ def build_staff_exit_model(ctx: Context) -> DataFrame:
 
 # Vacancy duration model --------------------------------------------------------
 
+POSTINGS_PER_TASK = 100_000
+
+
 def posting_features(ctx: Context, postings: DataFrame) -> DataFrame:
     """``postings`` with what is known on the day of posting, and the days open of closed ones as ``label``."""
     leas = ctx.org_dim.select("EducationOrganizationId", F.col("LEAId").cast("string").alias("District"))
@@ -183,6 +186,8 @@ def build_vacancy_duration_model(ctx: Context, seed: int = 42, organization_feat
     history = ctx.spark.read.parquet(ctx.ex.path("position_history")).where(F.col("DatePostingRemoved") <= F.lit(ctx.as_of))
     closed = stored(posting_features(ctx, history).where(F.col("label").isNotNull())
                     .withColumn("log_days", F.log1p("label")).withColumn("share", F.pmod(F.xxhash64("PostingId", F.lit(seed)), F.lit(25))), "closed-postings")
+    # Feature vectors take far more room than the file they come from, so its rows are dealt out evenly.
+    closed = closed.repartition(closed.count() // POSTINGS_PER_TASK + 1, "PostingId")
     open_now = posting_features(ctx, ctx.current("open_position").where(F.col("DatePostingRemoved").isNull()))
     test, train = closed.where("share < 5"), closed.where("share >= 5")
     validation, fit_part = train.where("share < 9"), train.where("share >= 9")

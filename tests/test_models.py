@@ -52,6 +52,15 @@ def test_vacancy_duration_model_beats_the_median(spark):
     assert all(r.PredictedDays >= 0 for r in rows) and len({r.PredictedDays for r in rows}) > 10
 
 
+def test_vacancy_duration_model_deals_postings_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "POSTINGS_PER_TASK", 500)
+    seen = []
+    fit = forecasts.Pipeline.fit
+    monkeypatch.setattr(forecasts.Pipeline, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    forecasts.build_vacancy_duration_model(Context(spark, sf_dir("0.01")))
+    assert min(seen) > 1
+
+
 def test_flow_projection_starts_at_current_staff(spark):
     folder = sf_dir("0.01")
     ctx = Context(spark, folder)
