@@ -19,6 +19,20 @@ def test_bags_of_rows(spark):
     assert found == {"a": (3, 4, 2, 1), "b": (0, 1, 1, 0), None: (1, 0, 0, 1)}
 
 
+def test_copies_can_count_once_and_nulls_keep_their_column(spark):
+    schema = "SchoolYear string, Name string, Other string"
+    before = spark.createDataFrame([("a", "x", None), ("a", "x", None), ("a", "y", "y")], schema)
+    after = spark.createDataFrame([("a", None, "x"), ("a", "y", "y"), ("a", "y", "y")], schema)
+    assert [tuple(r) for r in publish.row_changes(before, after, once=True).collect()] == [("a", 2, 2, 1, 1)]
+
+
+def test_whole_rows_are_not_shuffled(spark):
+    rows = spark.createDataFrame([("a", "x")], "SchoolYear string, Name string")
+    plan = publish.row_changes(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("Name#" in line for line in exchanges)
+
+
 def test_late_records_show_as_changes(spark, tmp_path):
     """One assignment was ended late, another entered late; a third was recorded after both refreshes."""
     old, late, future = datetime(2023, 9, 1), datetime(2024, 2, 10, 23, 59), datetime(2024, 4, 1)
